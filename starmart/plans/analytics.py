@@ -18,10 +18,10 @@ from starmart.operators.aggregates import group_count, top_k, top_k_per_group
 from starmart.operators.joins import decode_codes, join_code_lookup
 from starmart.plans.modeling import label_countries
 
-# Relative standard deviation of the HyperLogLog++ sketch behind approximate
-# distinct counts: 0.5% keeps large counts within 5% and small ones within a
-# few units.
-DISTINCT_RSD = 0.005
+# log2 of the register count of the HLL sketches behind approximate distinct
+# counts: 2^14 registers give about 0.8% relative standard error, and small
+# groups stay in the sketch's exact list mode.
+DISTINCT_LG_K = 14
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the group size.
 PERCENTILE_ACCURACY = 10_000
 
@@ -268,14 +268,21 @@ def decode_state_address(clean: DataFrame, codebook: DataFrame) -> DataFrame:
     return labelled.groupBy("state_label").agg(F.sum("arrivals").cast("bigint").alias("arrivals"))
 
 
-def approx_distinct_travellers_by_origin(clean: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct admission numbers per residence code (HyperLogLog++), with exact rows."""
+def approx_distinct_travellers_by_origin(clean: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct admission numbers per residence code, with exact row counts.
+
+    Each task builds one HLL sketch per country (``hll_sketch_agg``); only the
+    sketches, at most 2^lg_k / 2 bytes each and far less for small groups,
+    are shuffled and merged, never the admission numbers themselves.
+    """
     adm = F.col("admnum")
+    # Text form of the double keeps distinct values distinct.
+    value = F.when(~F.isnan(adm), adm.cast("string"))
     return (
         clean.where(F.col("i94res").isNotNull())
         .groupBy(F.col("i94res").alias("country_code"))
         .agg(
-            F.approx_count_distinct(F.when(~F.isnan(adm), adm), rsd).cast("double").alias(
+            F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(
                 "approx_travellers"
             ),
             _count("rows"),
