@@ -4,7 +4,8 @@ One input partition per file, so files are decoded in parallel on the
 executors; within a file, rows are decoded in chunks and yielded as Arrow
 batches, so no file is ever held whole in memory. The schema is declared
 by the caller (no inference pass): numbers come out as double, text as
-string, and columns absent from a file as NULL.
+string, and columns absent from a file as NULL. SAS has no NaN: a missing
+number (".") is stored as NULL.
 
 Register once per session with ``register_sas_source(spark)``, then::
 
