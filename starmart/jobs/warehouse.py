@@ -152,9 +152,10 @@ def export_reload_csv(spark: SparkSession, root: str) -> DataFrame:
     return reloaded["dim_countries"]
 
 
-def refresh_month(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly refresh: load every file month of the arrivals one by one into a fresh
-    warehouse (out of order, then the first month again), and summarize per month."""
+def load_all_months(spark: SparkSession, root: str) -> tuple[str, list[tuple[int, int]]]:
+    """Load every file month of the arrivals one by one into a fresh warehouse: newest
+    first, then the oldest month again, so order and repeats are exercised.
+    Returns the warehouse root and the months."""
     out = new_work_dir(spark, "warehouse")
     raw_tables = {
         name: read_raw(spark, root, name)
@@ -170,11 +171,16 @@ def refresh_month(spark: SparkSession, root: str) -> DataFrame:
         .orderBy("y", "m")
         .collect()
     ]
-    # Load newest first, then reload the oldest month: order and repeats must not matter.
-    sequence = list(reversed(months)) + months[:1]
     wh.ensure_demographics(spark, raw_tables, out)
-    for y, m in sequence:
+    for y, m in list(reversed(months)) + months[:1]:
         wh.load_month(spark, raw_tables, y, m, out)
+    return out, months
+
+
+def refresh_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly refresh of every file month into a fresh warehouse; rows, visa types and
+    dates per loaded month."""
+    out, months = load_all_months(spark, root)
     return wh.month_summary(spark, out, months)
 
 

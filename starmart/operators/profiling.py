@@ -32,6 +32,23 @@ def unpivot_metrics(
     return wide.unpivot(list(ids), list(columns), var, value)
 
 
+def _missing_long(df: DataFrame) -> DataFrame:
+    """One row per column: ``cols``, ``values`` (missing rows) and ``__rows`` (all rows),
+    from a single aggregate pass."""
+    flags = missing_flags(df)
+    wide = df.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(flag).alias(f"__m{i}") for i, flag in enumerate(flags.values())],
+    )
+    entries = [
+        F.struct(F.lit(n).alias("cols"), F.col(f"__m{i}").alias("values"))
+        for i, n in enumerate(flags)
+    ]
+    return wide.select("__rows", F.explode(F.array(*entries)).alias("__p")).select(
+        "__p.cols", "__p.values", "__rows"
+    )
+
+
 def missing_profile(
     df: DataFrame, positive_only: bool = False, table_name: str | None = None
 ) -> DataFrame:
@@ -41,27 +58,10 @@ def missing_profile(
     columns that have missing values are listed. With ``table_name`` a
     leading ``table_name`` column is added.
     """
-    flags = missing_flags(df)
-    names = list(flags)
-    wide = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(flag).alias(f"__m{i}") for i, flag in enumerate(flags.values())],
-    )
-    stacked = wide.select(
-        "__rows",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(n).alias("cols"), F.col(f"__m{i}").alias("values"))
-                    for i, n in enumerate(names)
-                ]
-            )
-        ).alias("__p"),
-    )
-    out = stacked.select(
-        F.col("__p.cols").alias("cols"),
-        F.col("__p.values").alias("values"),
-        F.try_divide(F.col("__p.values") * 100.0, F.col("__rows")).alias("percent_of_missing"),
+    out = _missing_long(df).select(
+        "cols",
+        "values",
+        F.try_divide(F.col("values") * 100.0, F.col("__rows")).alias("percent_of_missing"),
     )
     if positive_only:
         out = out.where(F.col("values") > 0)
@@ -73,14 +73,13 @@ def missing_profile(
 def sparse_column_report(df: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Per column: ``cols``, ``missing_fraction`` (NULL when empty), ``kept``.
 
-    A column is kept when its missing fraction is at most ``threshold``.
+    A column is kept when its missing fraction is at most ``threshold``; an
+    empty table gives no evidence against any column, so all are kept.
     """
-    prof = missing_profile(df)
-    frac = F.col("percent_of_missing") / 100.0
-    return prof.select(
+    frac = F.try_divide(F.col("values").cast("double"), F.col("__rows"))
+    return _missing_long(df).select(
         "cols",
         frac.alias("missing_fraction"),
-        # An empty table has no evidence against any column: keep them all.
         F.coalesce(frac <= F.lit(threshold), F.lit(True)).alias("kept"),
     )
 

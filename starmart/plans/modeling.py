@@ -21,6 +21,7 @@ from starmart.operators.columns import rename_columns
 from starmart.operators.joins import join_code_lookup
 from starmart.schemas import column_names, DIM_DEMOGRAPHICS, FACT_IMMIGRATION
 
+
 DEMOGRAPHICS_RENAMES = {
     "City": "city", "State": "state", "MedianAge": "median_age",
     "MalePopulation": "male_population", "FemalePopulation": "female_population",

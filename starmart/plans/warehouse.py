@@ -24,6 +24,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.text import normalize_name
+from starmart.operators.aggregates import distinct_values
+from starmart.operators.joins import join_code_lookup
 from starmart.operators.profiling import CleaningAudit
 from starmart.operators.quality import quality_report, require_passed
 from starmart.operators.rows import drop_empty_rows
@@ -216,13 +219,36 @@ def _read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
         raise
 
 
-def _append_members(existing: DataFrame, candidates: DataFrame, key: str, path: str) -> None:
-    """Append members of ``candidates`` whose ``key`` is not yet present (NULL-safe).
+def _new_members(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+    """Members of ``candidates`` whose ``key`` is not yet in ``existing`` (NULL-safe)."""
+    return candidates.join(
+        existing.select(key), candidates[key].eqNullSafe(existing[key]), "left_anti"
+    )
+
 
-    Existing members and their keys never change; a rerun appends nothing new.
+def new_countries(
+    members: DataFrame, existing: DataFrame, country_codes: DataFrame, raw_temps: DataFrame
+) -> DataFrame:
+    """Country members not yet in the dimension, labelled with name and mean temperature.
+
+    Only the temperature readings whose normalized country matches one of the
+    new members' names are cleaned and averaged (a semi-join on the name,
+    which keeps every de-duplication group whole), so a monthly refresh does
+    not re-clean the whole temperature history.
     """
-    new = candidates.join(existing.select(key), candidates[key].eqNullSafe(existing[key]), "left_anti")
-    new.coalesce(1).write.mode("append").parquet(path)
+    codes = distinct_values(members, "i94res").withColumnRenamed("i94res", "country_code")
+    fresh = _new_members(codes, existing, "country_code")
+    named = join_code_lookup(
+        fresh, country_codes, "country_code", "code", "Name", "country_name"
+    )
+    names = named.select(normalize_name("country_name").alias("__name")).where(
+        F.col("__name").isNotNull()
+    ).distinct()
+    temps = raw_temps.join(
+        names, normalize_name("Country") == F.col("__name"), "left_semi"
+    )
+    out = modeling.label_countries(fresh, country_codes, cleaning.clean_temperatures(temps))
+    return out.select("country_code", "country_name", "average_temperature")
 
 
 def load_month(
@@ -235,32 +261,30 @@ def load_month(
     """Load one file month of raw arrivals into the warehouse at ``root``.
 
     Dimensions first: new visa types, dates and residence codes are appended
-    with their stable keys. Then the month's fact partition is replaced
-    (dynamic partition overwrite), so a rerun or a restart after a stop
-    leaves exactly one copy of the month. Exact repeats always share their
-    file month, so de-duplicating within the month de-duplicates globally.
+    with their stable keys; existing members are never rewritten. Then the
+    month's fact partition is replaced (dynamic partition overwrite), so a
+    rerun or a restart after a stop leaves exactly one copy of the month.
+    Exact repeats always share their file month, so de-duplicating within the
+    month de-duplicates globally.
     """
     arrivals = raw["arrivals"].where((F.col("i94yr") == year) & (F.col("i94mon") == month))
     members = non_empty_arrivals(arrivals)
-    temps = cleaning.clean_temperatures(raw["city_temperatures"])
-    dims = {
-        "dim_visatypes": (modeling.dim_visatypes(members), "visa_type"),
-        "dim_calendar": (modeling.dim_calendar(members), "arrdate"),
-        "dim_countries": (
-            modeling.dim_countries(members, raw["country_codes"], temps),
-            "country_code",
-        ),
-    }
-    for name, (candidates, key) in dims.items():
-        path = table_location(root, name)
-        existing = _read_or_empty(spark, path, name)
-        if name == "dim_calendar":
-            new = candidates.join(
-                existing.select(key), candidates[key].eqNullSafe(existing[key]), "left_anti"
-            )
-            new.coalesce(1).write.mode("append").partitionBy(*CALENDAR_PARTITIONS).parquet(path)
-        else:
-            _append_members(existing, candidates, key, path)
+
+    path = table_location(root, "dim_visatypes")
+    existing = _read_or_empty(spark, path, "dim_visatypes")
+    new = _new_members(modeling.dim_visatypes(members), existing, "visa_type")
+    new.coalesce(1).write.mode("append").parquet(path)
+
+    path = table_location(root, "dim_calendar")
+    existing = _read_or_empty(spark, path, "dim_calendar")
+    new = _new_members(modeling.dim_calendar(members), existing, "arrdate")
+    new.coalesce(1).write.mode("append").partitionBy(*CALENDAR_PARTITIONS).parquet(path)
+
+    path = table_location(root, "dim_countries")
+    existing = _read_or_empty(spark, path, "dim_countries")
+    new = new_countries(members, existing, raw["country_codes"], raw["city_temperatures"])
+    new.coalesce(1).write.mode("append").parquet(path)
+
     fact = modeling.fact_immigration(cleaning.clean_arrivals(arrivals))
     overwrite_partitions(fact, table_location(root, "fact_immigration"), FACT_PARTITIONS)
 

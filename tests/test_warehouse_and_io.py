@@ -87,7 +87,18 @@ def test_gate_raises_before_writing(spark, sf_tiny):
 
 
 def test_refresh_equals_fact_per_month(spark, sf_tiny):
-    summary = warehouse.refresh_month(spark, sf_tiny)
+    out, months = warehouse.load_all_months(spark, sf_tiny)
+    summary = wh.month_summary(spark, out, months)
+    tables = wh.read_warehouse(spark, out)
+    # Dimensions hold each member once, with the same members as a full build
+    # restricted to rows that have a file month.
+    monthly = read_raw(spark, sf_tiny, "arrivals").where(F.col("i94yr").isNotNull() & F.col("i94mon").isNotNull())
+    members = wh.non_empty_arrivals(monthly)
+    assert_same_bag(rows_of(tables["dim_visatypes"]), rows_of(modeling.dim_visatypes(members)))
+    assert_same_bag(rows_of(tables["dim_calendar"]), rows_of(modeling.dim_calendar(members)))
+    temps = clean_temperatures(spark, sf_tiny)
+    assert_same_bag(rows_of(tables["dim_countries"]),
+                    rows_of(modeling.dim_countries(members, read_raw(spark, sf_tiny, "country_codes"), temps)))
     fact = modeling.fact_immigration(clean_arrivals(spark, sf_tiny))
     expected = (
         fact.where(F.col("i94yr").isNotNull() & F.col("i94mon").isNotNull())
