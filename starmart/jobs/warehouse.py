@@ -134,6 +134,15 @@ def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return result.quality
 
 
+def warehouse_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Build the dimensions and prove every surrogate key is unique and non-NULL."""
+    raw_tables = {
+        name: read_raw(spark, root, name)
+        for name in ("arrivals", "city_temperatures", "city_demographics", "country_codes")
+    }
+    return wh.key_uniqueness(wh.plan_tables(raw_tables))
+
+
 def star_join(spark: SparkSession, root: str) -> DataFrame:
     """The sample star query over the five tables of a fresh build."""
     out = new_work_dir(spark, "warehouse")

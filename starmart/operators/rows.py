@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.missing import col
@@ -76,23 +76,20 @@ def latest_by_key(
     version: str,
     order: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Keep one row per key: the greatest ``version`` (NULL oldest), ties broken by
-    ``dedup_by_key`` over ``order``.
+    """Keep one row per key: the greatest ``version`` (NULL oldest), remaining ties by
+    ``order`` (each ascending, NULLs last; default every other column).
 
-    The newest version per key is found with a partial aggregate, joined back
-    on the key (a skewed key is split by adaptive skew-join handling), and the
-    remaining ties are reduced map-side again.
+    A ``row_number() == 1`` filter plans as a partial WindowGroupLimit before
+    the shuffle: each map task forwards at most one row per key, so a hot key
+    never travels whole to one task.
     """
     keys = list(keys)
-    newest = df.groupBy(*[col(k) for k in keys]).agg(F.max(col(version)).alias("__newest"))
-    current = (
-        df.join(newest, on=keys, how="inner")
-        .where(col(version).eqNullSafe(F.col("__newest")))
-        .select(*[col(c) for c in df.columns])
-    )
     if order is None:
         order = [c for c in df.columns if c not in keys and c != version]
-    return dedup_by_key(current, keys, order)
+    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(
+        col(version).desc_nulls_last(), *[col(c).asc_nulls_last() for c in order]
+    )
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def limit_rows(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:

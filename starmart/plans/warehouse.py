@@ -139,6 +139,40 @@ def quality_of(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
     return quality_report(spark, tables, CONTRACTS, WAREHOUSE_REQUIRED)
 
 
+# Surrogate key column of each dimension.
+DIMENSION_KEYS = {
+    "dim_visatypes": "visa_type_key",
+    "dim_calendar": "id",
+    "dim_demographics": "id",
+}
+
+
+def key_uniqueness(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dimension: rows, distinct keys, NULL keys, and whether every row has its own key.
+
+    Hash keys can in principle collide; this check proves they did not.
+    """
+    parts = [
+        tables[name].agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.col(key)).alias("distinct_keys"),
+            F.count_if(F.col(key).isNull()).alias("null_keys"),
+        ).select(
+            F.lit(name).alias("table_name"),
+            F.lit(key).alias("key_column"),
+            "rows",
+            "distinct_keys",
+            "null_keys",
+            ((F.col("rows") == F.col("distinct_keys")) & (F.col("null_keys") == 0)).alias("passed"),
+        )
+        for name, key in DIMENSION_KEYS.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def build_warehouse(
     spark: SparkSession, inputs: Inputs, root: str, gate: bool = False
 ) -> BuildResult:

@@ -178,3 +178,17 @@ def test_sas_source_one_partition_per_file_with_chunks(spark):
     assert {r["i94port"] for r in rows} == {"a", "b"}
     # SAS has no NaN: a missing number decodes as NaN in pandas and is stored as NULL.
     assert all(r["visatype"] == "B2" and r["i94yr"] is None and r["depdate"] is None for r in rows)
+
+
+def test_key_uniqueness_passes_on_given_tables(spark, sf_small):
+    got = {r["table_name"]: r for r in warehouse.warehouse_key_uniqueness(spark, sf_small).collect()}
+    assert set(got) == {"dim_visatypes", "dim_calendar", "dim_demographics"}
+    assert all(r["passed"] and r["rows"] > 0 for r in got.values())
+
+
+def test_key_uniqueness_detects_duplicate_keys(spark):
+    dim = spark.createDataFrame([("a", 1), ("b", 1)], "visa_type string, visa_type_key bigint")
+    ok = spark.createDataFrame([(1,)], "id bigint")
+    got = {r["table_name"]: r["passed"] for r in wh.key_uniqueness(
+        {"dim_visatypes": dim, "dim_calendar": ok, "dim_demographics": ok}).collect()}
+    assert got == {"dim_visatypes": False, "dim_calendar": True, "dim_demographics": True}
