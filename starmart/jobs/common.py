@@ -25,7 +25,7 @@ def clean_demographics(spark: SparkSession, root: str, how: str = "any") -> Data
     return cleaning.clean_demographics(raw(spark, root, "city_demographics"), how=how)
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------- expected-result SQL
 
 _ARRIVAL_DOUBLES = {
     "cicid", "i94yr", "i94mon", "i94cit", "i94res", "arrdate", "i94mode", "depdate",

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     import os
 
     from tests.conftest import data_dir
