@@ -47,6 +47,7 @@ from starmart.sources.files import (
     sink_parquet,
     sink_parquet_partitioned,
     scan_csv,
+    table_exists,
 )
 from starmart.sources.tables import read_table
 
@@ -245,12 +246,10 @@ def reload_csv(spark: SparkSession, root: str, names: Iterable[str] = TABLES) ->
 
 
 def _read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
-    try:
+    """The table at ``path`` in its declared schema, or an empty one if none exists yet."""
+    if table_exists(spark, path):
         return read_parquet(spark, path, WAREHOUSE_SCHEMAS[name])
-    except Exception as exc:  # a missing table is an empty one
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-        raise
+    return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
 
 
 def _new_members(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:

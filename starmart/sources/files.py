@@ -106,3 +106,21 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
+
+
+_ABSENT_MARKERS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table exists at ``path``.
+
+    Only a missing path (or a folder with no data files yet) counts as absent;
+    any other failure to read is raised, so it is never mistaken for an empty table.
+    """
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if any(marker in str(exc) for marker in _ABSENT_MARKERS):
+            return False
+        raise

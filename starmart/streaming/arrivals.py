@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import sas_date
 from starmart.plans import modeling
 from starmart.plans.cleaning import clean_arrivals
+from starmart.sources.files import table_exists
 from starmart.schemas import (
     ARRIVALS,
     CLEAN_ARRIVALS,
@@ -61,14 +62,6 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 class ArrivalBatchLoader:
     """``foreachBatch`` handler that de-duplicates across batches and appends per batch."""
 
@@ -86,7 +79,7 @@ class ArrivalBatchLoader:
         """Cleaned rows of this batch that no earlier batch loaded."""
         spark = batch.sparkSession
         cleaned = clean_arrivals(batch).withColumn("file_month", file_month(batch))
-        if not _table_exists(spark, self.seen_path):
+        if not table_exists(spark, self.seen_path):
             return cleaned
         months = [r[0] for r in cleaned.select("file_month").distinct().collect()]
         seen = (
@@ -120,7 +113,7 @@ class ArrivalBatchLoader:
     def _append_visa_types(self, spark: SparkSession, fresh: DataFrame) -> None:
         path = f"{self.target}/dim_visatypes"
         members = modeling.dim_visatypes(fresh)
-        if _table_exists(spark, path):
+        if table_exists(spark, path):
             existing = spark.read.parquet(path)
             members = members.join(
                 existing, members["visa_type"].eqNullSafe(existing["visa_type"]), "left_anti"
