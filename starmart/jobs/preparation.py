@@ -13,6 +13,7 @@ from starmart.jobs.common import (
     CLEAN_TEMPERATURES_CTE,
     clean_arrivals,
     clean_temperatures,
+    normalize_sql,
     raw,
     sas_date_sql,
 )
@@ -315,3 +316,75 @@ SELECT y AS i94yr, m AS i94mon, CAST(count(*) AS BIGINT) AS rows,
        CAST(max(datediff('day', a, start)) FILTER (WHERE a < start) AS INTEGER) AS max_lag_days
 FROM s GROUP BY 1, 2
 """
+
+
+def _trunc_sql(c: str, t: str) -> str:
+    return f'TRY_CAST(trunc("{c}") AS {t}) AS "{c}"'
+
+
+CAST_ARRIVAL_CODES_SQL = (
+    "SELECT "
+    + ", ".join(
+        [_trunc_sql("cicid", "BIGINT")]
+        + [_trunc_sql(c, "INTEGER") for c in
+           ("i94yr", "i94mon", "i94cit", "i94res", "i94mode", "i94visa", "i94bir", "biryear")]
+        + [_trunc_sql("admnum", "BIGINT")]
+    )
+    + f", {sas_date_sql('arrdate')} AS arrival_date, {sas_date_sql('depdate')} AS departure_date"
+    + " FROM arrivals"
+)
+
+LIMIT_ROWS_SQL = (
+    "SELECT * FROM arrivals ORDER BY "
+    + ", ".join(f'"{c}" ASC NULLS LAST' for c in ALL_COLUMNS)
+    + " LIMIT 500"
+)
+
+MISSING_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{f.name}' AS cols,
+       CAST(count(*) FILTER (WHERE {'"' + f.name + '" IS NULL OR isnan("' + f.name + '")' if f.dataType.typeName() == 'double' else '"' + f.name + '" IS NULL'}) AS BIGINT) AS "values",
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE {'"' + f.name + '" IS NULL OR isnan("' + f.name + '")' if f.dataType.typeName() == 'double' else '"' + f.name + '" IS NULL'}) / count(*) END AS percent_of_missing
+FROM arrivals"""
+    for f in ARRIVALS.fields
+)
+
+
+def _number_text_sql(x: str) -> str:
+    return (
+        f"CASE WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 "
+        f"THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END"
+    )
+
+
+ORPHAN_CODE_REPORT_SQL = f"""
+WITH {CLEAN_ARRIVALS_CTE},
+v AS (
+    SELECT 'i94port' AS column_name, i94port AS code FROM clean
+    UNION ALL SELECT 'i94addr', i94addr FROM clean
+    UNION ALL SELECT 'i94mode', CASE WHEN NOT isnan(i94mode) THEN {_number_text_sql('i94mode')} END FROM clean
+    UNION ALL SELECT 'i94visa', CASE WHEN NOT isnan(i94visa) THEN {_number_text_sql('i94visa')} END FROM clean
+    UNION ALL SELECT 'i94cit', CASE WHEN NOT isnan(i94cit) THEN {_number_text_sql('i94cit')} END FROM clean
+    UNION ALL SELECT 'i94res', CASE WHEN NOT isnan(i94res) THEN {_number_text_sql('i94res')} END FROM clean
+),
+known AS (
+    SELECT variable AS column_name, code FROM codebook WHERE variable IN ('i94port', 'i94addr')
+    UNION SELECT variable, {_number_text_sql('TRY_CAST(code AS DOUBLE)')} FROM codebook
+          WHERE variable IN ('i94mode', 'i94visa') AND TRY_CAST(code AS DOUBLE) IS NOT NULL
+    UNION SELECT 'i94cit', CAST(code AS VARCHAR) FROM country_codes
+    UNION SELECT 'i94res', CAST(code AS VARCHAR) FROM country_codes
+)
+SELECT v.column_name, v.code, CAST(count(*) AS BIGINT) AS rows
+FROM v WHERE v.code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM known k WHERE k.column_name = v.column_name AND k.code = v.code)
+GROUP BY 1, 2
+"""
+
+COUNTRY_NAME_MATCH_REPORT_SQL = f"""
+WITH {CLEAN_TEMPERATURES_CTE},
+c AS (SELECT Country AS country, count(*) AS readings FROM clean_temps GROUP BY 1)
+SELECT country, CAST(readings AS BIGINT) AS readings,
+       CASE WHEN EXISTS (SELECT 1 FROM country_codes k WHERE k.Name = c.country) THEN 'exact'
+            WHEN EXISTS (SELECT 1 FROM country_codes k WHERE {normalize_sql('k.Name')} = {normalize_sql('c.country')})
+            THEN 'normalized' ELSE 'none' END AS match
+FROM c
+"""

@@ -384,3 +384,53 @@ def foreign_born_share_by_state(spark: SparkSession, root: str) -> DataFrame:
 def race_share_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Share of each race group in each city's population."""
     return demographics.race_share_by_city(modeling.dim_demographics(clean_demographics(spark, root)))
+
+
+_CLEAN_DEMOGRAPHICS_CTE = """
+demo AS (
+    SELECT City AS city, State AS state, StateCode AS state_code, Race AS race,
+           TotalPopulation AS total_population, ForeignBorn AS foreign_born, Count AS count
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY City, State, StateCode, Race
+            ORDER BY MedianAge ASC NULLS LAST, MalePopulation ASC NULLS LAST,
+                     FemalePopulation ASC NULLS LAST, TotalPopulation ASC NULLS LAST,
+                     NumberOfVeterans ASC NULLS LAST, ForeignBorn ASC NULLS LAST,
+                     AverageHouseholdSize ASC NULLS LAST, Count ASC NULLS LAST) AS rn
+        FROM city_demographics
+        WHERE MalePopulation IS NOT NULL AND FemalePopulation IS NOT NULL
+          AND NumberOfVeterans IS NOT NULL AND ForeignBorn IS NOT NULL
+          AND AverageHouseholdSize IS NOT NULL AND NOT isnan(AverageHouseholdSize)
+    ) WHERE rn = 1
+)"""
+
+FOREIGN_BORN_SHARE_BY_STATE_SQL = f"""
+WITH {_CLEAN_DEMOGRAPHICS_CTE},
+c AS (SELECT city, state, state_code, max(total_population) AS tp, max(foreign_born) AS fb
+      FROM demo GROUP BY 1, 2, 3),
+s AS (SELECT state_code, count(*) AS cities, sum(tp) AS population, sum(fb) AS foreign_born
+      FROM c GROUP BY 1)
+SELECT state_code, CAST(cities AS BIGINT) AS cities, CAST(population AS BIGINT) AS population,
+       CAST(foreign_born AS BIGINT) AS foreign_born,
+       CASE WHEN population <> 0 THEN foreign_born / population END AS share
+FROM s
+"""
+
+RACE_SHARE_BY_CITY_SQL = f"""
+WITH {_CLEAN_DEMOGRAPHICS_CTE}
+SELECT city, state, state_code, race, count,
+       CASE WHEN total_population <> 0 THEN count / total_population END AS share
+FROM demo
+"""
+
+ARRIVALS_BY_STATE_POPULATION_SQL = f"""
+WITH {CLEAN_ARRIVALS_CTE}, {_CLEAN_DEMOGRAPHICS_CTE},
+states AS (SELECT DISTINCT code AS state_code FROM codebook WHERE variable = 'i94addr' AND code <> '99'),
+a AS (SELECT i94addr AS state_code, count(*) AS arrivals FROM clean GROUP BY 1),
+c AS (SELECT city, state, state_code, max(total_population) AS tp FROM demo GROUP BY 1, 2, 3),
+p AS (SELECT state_code, sum(tp) AS population FROM c GROUP BY 1)
+SELECT s.state_code, CAST(coalesce(a.arrivals, 0) AS BIGINT) AS arrivals,
+       CAST(p.population AS BIGINT) AS population,
+       CASE WHEN p.population > 0 THEN coalesce(a.arrivals, 0) * 100000.0 / p.population END AS arrivals_per_100k
+FROM states s LEFT JOIN a ON a.state_code = s.state_code LEFT JOIN p ON p.state_code = s.state_code
+"""

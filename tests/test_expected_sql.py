@@ -46,6 +46,16 @@ CASES = {
     "duplicate_record_report": (preparation.duplicate_record_report, preparation.DUPLICATE_RECORD_REPORT_SQL),
     "late_record_report": (preparation.late_record_report, preparation.LATE_RECORD_REPORT_SQL),
     "dim_calendar": (warehouse.dim_calendar, warehouse.DIM_CALENDAR_SQL),
+    "foreign_born_share_by_state": (reports.foreign_born_share_by_state, reports.FOREIGN_BORN_SHARE_BY_STATE_SQL),
+    "race_share_by_city": (reports.race_share_by_city, reports.RACE_SHARE_BY_CITY_SQL),
+    "arrivals_by_state_population": (
+        reports.arrivals_by_state_population, reports.ARRIVALS_BY_STATE_POPULATION_SQL),
+    "cast_arrival_codes": (preparation.cast_arrival_codes, preparation.CAST_ARRIVAL_CODES_SQL),
+    "limit_rows": (preparation.limit_rows, preparation.LIMIT_ROWS_SQL),
+    "missing_profile": (preparation.missing_profile, preparation.MISSING_PROFILE_SQL),
+    "orphan_code_report": (preparation.orphan_code_report, preparation.ORPHAN_CODE_REPORT_SQL),
+    "country_name_match_report": (
+        preparation.country_name_match_report, preparation.COUNTRY_NAME_MATCH_REPORT_SQL),
     "dim_countries": (warehouse.dim_countries, warehouse.DIM_COUNTRIES_SQL),
     "dim_countries_exact": (warehouse.dim_countries_exact, warehouse.DIM_COUNTRIES_EXACT_SQL),
 }
