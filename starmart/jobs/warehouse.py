@@ -156,8 +156,10 @@ def export_reload_csv(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "warehouse")
     wh.build_warehouse(spark, inputs_under(root), out)
     export = f"{out}/csv"
-    wh.export_csv(wh.read_warehouse(spark, out), export)
+    written = wh.read_warehouse(spark, out)
+    wh.export_csv(written, export)
     reloaded = wh.reload_csv(spark, export)
+    wh.verify_reload(written, reloaded)
     return reloaded["dim_countries"]
 
 

@@ -235,13 +235,41 @@ def export_csv(tables: Mapping[str, DataFrame], root: str) -> None:
 
 
 def reload_csv(spark: SparkSession, root: str, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-    """Read CSV exports back with the declared types of the written tables."""
+    """Read CSV exports back with the declared types of the written tables.
+
+    Records may span lines (quoted text holding newlines); each exported file
+    is then read by one task, and the export has one file per writing task.
+    """
     return {
-        name: scan_csv(spark, table_location(root, name), WAREHOUSE_SCHEMAS[name])
+        name: scan_csv(spark, table_location(root, name), WAREHOUSE_SCHEMAS[name], multiLine="true")
         for name in names
     }
 
 
+def verify_reload(written: Mapping[str, DataFrame], reloaded: Mapping[str, DataFrame]) -> None:
+    """Raise unless every reloaded table parses and holds as many rows as was written.
+
+    All counts run as one job (a union of one-row aggregates); the CSV
+    reader's fail-fast mode turns any unparsable field into an error.
+    """
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), F.lit(side).alias("side"), "rows"
+        )
+        for side, tables in (("written", written), ("reloaded", reloaded))
+        for name, df in tables.items()
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts: dict[str, dict[str, int]] = {}
+    for r in union.collect():
+        counts.setdefault(r["table_name"], {})[r["side"]] = r["rows"]
+    bad = {t: c for t, c in counts.items() if c.get("written") != c.get("reloaded")}
+    if bad:
+        raise ValueError(f"reloaded CSV tables differ in row count: {bad}")
+
+
 # ---------------------------------------------------------------- refresh
 
 
