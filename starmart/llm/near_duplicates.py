@@ -7,7 +7,8 @@ in a band of coordinates are candidates; a pair becomes a link only when the
 Jaccard similarity of the full shingle sets confirms it.
 
 Copies (equal shingle sets) are one class from the start and never meet each
-other in a pair. Inside a bucket, members are first compared with one pivot.
+other in a pair. Inside a bucket, members are first compared with one pivot: the document that
+meets most others, then others in turn.
 Only members that remain outside the bucket's largest component are compared
 with all others, so a group of n near copies costs about n comparisons and
 still loses none of the links that connect it.
@@ -29,7 +30,7 @@ from starmart.llm.words import MULTIPLIER, chunks, lower_words, mixed, window_ha
 
 BANDS = 30
 ROWS_PER_BAND = 5
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 # Shingles whose signatures are worked out together; they fit a core's cache.
 BLOCK = 32_768
 
@@ -161,9 +162,11 @@ def near_duplicate_groups(
         F.col("first_id").alias("id"), "sketch.n_shingles", F.explode("sketch.bands").alias("bucket")
     )
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = stored(entries.join(shared, "bucket").select("bucket", "id", "n_shingles"), "buckets")
+    members = stored(entries.join(shared, "bucket"), "buckets")
 
-    candidates = members.select("id").distinct()
+    # The document that meets most others is the likeliest original of its copies.
+    candidates = members.groupBy("id").agg(F.sum("n").alias("met"))
+    members = stored(members.drop("n").join(candidates, "id"), "members")
     sets = stored(
         texts.join(candidates, "id", "left_semi").select("id", _set_reader(shingle_words)("text").alias("shingles")),
         "shingles",
@@ -175,7 +178,7 @@ def near_duplicate_groups(
     links, components = None, None
     for turn in range(PIVOT_ROUNDS + 1):
         now = _labelled(members, components)
-        pairs = _with_pivot(now, turn) if turn < PIVOT_ROUNDS else _with_outsiders(now)
+        pairs = _with_pivot(now, turn) if turn < PIVOT_ROUNDS else _with_outsiders(now, sets, percent)
         pairs = (
             pairs.filter(_similar_sizes("size_a", "size_b", percent))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -198,9 +201,9 @@ def near_duplicate_groups(
 
 def _with_pivot(members: DataFrame, turn: int) -> DataFrame:
     """Each member with the likeliest of its buckets' pivots that is in another component."""
-    order = F.xxhash64("bucket", "id", F.lit(turn))
+    order = F.xxhash64("bucket", "id", F.lit(turn)) if turn else F.struct("met", "id")
     pivots = members.groupBy("bucket").agg(
-        F.min_by(F.struct("id", "n_shingles", "component"), order).alias("pivot")
+        F.max_by(F.struct("id", "n_shingles", "component"), order).alias("pivot")
     )
     beside = (
         members.join(pivots, "bucket")
@@ -220,8 +223,13 @@ def _with_pivot(members: DataFrame, turn: int) -> DataFrame:
     )
 
 
-def _with_outsiders(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket that could still connect two components."""
+def _with_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that could still connect two components.
+
+    Shingles that no other open document has cannot be shared. What is left of the
+    smaller set bounds the similarity, which rules out most pairs of a large group
+    whose members each changed something else.
+    """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = (
         parts.groupBy("bucket")
@@ -229,17 +237,33 @@ def _with_outsiders(members: DataFrame) -> DataFrame:
         .filter("parts > 1")
         .select("bucket", "largest")
     )
-    open_members = members.join(largest, "bucket")
-    outsiders = open_members.filter("component <> largest").select(
+    opened = stored(members.join(largest, "bucket"), "open")
+    own = (
+        sets.join(opened.select("id").distinct(), "id", "left_semi")
+        .select("id", F.size("shingles").cast("bigint").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min(F.struct("id", "n_shingles")).alias("owner"), F.count("*").alias("n"))
+        .filter("n = 1")
+        .groupBy("owner.id", "owner.n_shingles")
+        .agg(F.count("*").alias("own"))
+    )
+    opened = opened.join(own, ["id", "n_shingles"], "left").select(
         "bucket",
-        F.col("id").alias("a"),
-        F.col("n_shingles").alias("size_a"),
-        F.col("component").alias("component_a"),
+        "id",
+        "component",
+        "largest",
+        F.col("n_shingles").alias("size"),
+        (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"),
     )
-    others = open_members.select(
-        "bucket", F.col("id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("component_b")
+    a, b = (opened.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in opened.columns[1:]]) for x in "ab")
+    common = F.least("shared_a", "shared_b")
+    return (
+        a.filter("component_a <> largest_a")
+        .join(b, "bucket")
+        .filter("component_a <> component_b")
+        .filter(100 * common >= percent * (F.col("size_a") + F.col("size_b") - common))
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b")
     )
-    return outsiders.join(others, "bucket").filter("component_a <> component_b")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
