@@ -93,7 +93,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = stored(items.withColumn("shingles", _shingles(F.col("words"))), "items")
     # Small for any benchmark that is small; Spark broadcasts it by its file size, or shuffles.
     places = stored(
-        items.select(F.size("words").alias("n_words"), F.posexplode("shingles").alias("offset", "shingle")).distinct(),
+        items.select(F.size("words").alias("n_words"), F.posexplode("shingles").alias("offset", "shingle")),
         "item-shingles",
     )
 
