@@ -142,7 +142,7 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = WEIGHTS, seed: in
     Rows without an id cannot be planned and are left out; repeated rows of an id stay once per copy.
     """
     plan = mix_plan(docs, weights=weights, seed=seed).filter("doc_id is not null and copies > 0")
-    copies = plan.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    copies = plan.groupBy("doc_id").agg(F.max("copies").alias("copies"))
     names = [c for c in docs.columns if c != "copy"]
-    repeated = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy")
+    repeated = F.explode(F.sequence(F.lit(1), copies["copies"])).alias("copy")
     return docs.select(names).join(copies, "doc_id").select(*names, repeated)
