@@ -20,11 +20,12 @@ from starmart.session import table_path
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents without any letter, whose language nothing can tell; fill in missing languages."""
-    found = docs.withColumn("_found", identify_language(F.col("text"), learn_profiles(docs)))
+    language = identify_language(F.col("text"), learn_profiles(docs))
+    found = docs.select(F.struct(*docs.columns).alias("doc"), language.alias("found"))
     # Without a single labelled document there is no language to give; letters still tell text from noise.
-    known = found.filter((F.col("_found.lang") != UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
-    lang = F.coalesce("lang", F.nullif("_found.lang", F.lit(UNDETERMINED)))
-    return known.withColumn("lang", lang).select(docs.columns)
+    known = found.filter((F.col("found.lang") != UNDETERMINED) | F.col("doc.text").rlike(r"\p{L}"))
+    lang = F.coalesce("doc.lang", F.nullif("found.lang", F.lit(UNDETERMINED)))
+    return known.select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
