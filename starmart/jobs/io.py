@@ -24,19 +24,12 @@ from starmart.sources.files import (
     sink_parquet,
     sink_parquet_partitioned,
 )
-from starmart.sources.sas import FORMAT as SAS_FORMAT, scan_sas
 from starmart.sources.tables import read_table
 from pyspark.sql import types as T
 
 
 def scan_arrivals_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw arrival record files (a file, folder or glob) with the 28 declared columns.
-
-    SAS datasets go through the SAS source (one task per file); Parquet is
-    split by row groups. Either way the schema is declared, not inferred.
-    """
-    if path.endswith(f".{SAS_FORMAT}") or path.endswith(f".{SAS_FORMAT}*"):
-        return scan_sas(spark, path, ARRIVALS)
+    """Raw arrival record files (a file, folder or glob) with the 28 declared columns."""
     return read_table(spark, path, ARRIVALS, "parquet")
 
 

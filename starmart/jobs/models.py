@@ -18,5 +18,5 @@ def arrival_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overstay_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Overstay risk scores of the most recent arrivals from a model trained on earlier ones."""
+    """Overstay risk score of every traveller; the latest arrivals are held out from training."""
     return risk.train_and_score(risk.labelled_travellers(clean_arrivals(spark, root)))

@@ -22,6 +22,8 @@ from starmart.operators.joins import join_code_lookup
 from starmart.plans import cleaning, diagnostics, modeling
 from starmart.plans.versions import merge_in_batches
 from starmart.schemas import ARRIVALS, RAW_SCHEMAS, column_names
+from starmart.session import new_work_dir
+from starmart.sources.files import sink_parquet
 
 RAW_TABLES = ("arrivals", "city_temperatures", "city_demographics", "country_codes", "codebook")
 ALL_COLUMNS = column_names(ARRIVALS)
@@ -203,9 +205,15 @@ def missing_profile(spark: SparkSession, root: str) -> DataFrame:
     return profiling.missing_profile(raw(spark, root, "arrivals"))
 
 
+def trim_arrivals(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Which arrival columns are over 90% missing, and the arrivals without those columns."""
+    return profiling.drop_sparse_columns(raw(spark, root, "arrivals"), 0.9)
+
+
 def drop_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Which arrival columns are over 90% missing; the trimmed table is the second result."""
-    report, _trimmed = profiling.drop_sparse_columns(raw(spark, root, "arrivals"), 0.9)
+    """Store the arrivals without their mostly missing columns; returns the verdict per column."""
+    report, trimmed = trim_arrivals(spark, root)
+    sink_parquet(trimmed, f"{new_work_dir(spark, 'trimmed')}/arrivals")
     return report
 
 

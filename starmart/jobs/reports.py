@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs.common import (
@@ -434,3 +436,33 @@ SELECT s.state_code, CAST(coalesce(a.arrivals, 0) AS BIGINT) AS arrivals,
        CASE WHEN p.population > 0 THEN coalesce(a.arrivals, 0) * 100000.0 / p.population END AS arrivals_per_100k
 FROM states s LEFT JOIN a ON a.state_code = s.state_code LEFT JOIN p ON p.state_code = s.state_code
 """
+
+
+def arrivals_by_port_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per port of admission and weekday, to size staffing."""
+    return analytics.arrivals_by_port_weekday(clean_arrivals(spark, root))
+
+
+ARRIVALS_BY_PORT_WEEKDAY_SQL = f"""
+WITH {CLEAN_ARRIVALS_CTE}
+SELECT i94port, CAST(dayofweek({sas_date_sql('arrdate')}) + 1 AS INTEGER) AS arrival_weekday, count(*) AS arrivals
+FROM clean GROUP BY 1, 2
+"""
+
+
+def visitors_present_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors present per state and day of 2016."""
+    return analytics.visitors_present_by_day(clean_arrivals(spark, root), dt.date(2016, 1, 1), dt.date(2016, 12, 31))
+
+
+VISITORS_PRESENT_BY_DAY_SQL = f"""
+WITH {CLEAN_ARRIVALS_CTE},
+stays AS (SELECT i94addr AS state_code, {sas_date_sql('arrdate')} AS a, {sas_date_sql('depdate')} AS d FROM clean),
+days AS (SELECT CAST(range AS DATE) AS day FROM range(DATE '2016-01-01', DATE '2017-01-01', INTERVAL 1 DAY)),
+states AS (SELECT DISTINCT state_code FROM stays)
+SELECT s.state_code, days.day,
+       count(*) FILTER (WHERE t.a <= days.day AND t.d > days.day) AS present,
+       count(*) FILTER (WHERE t.a <= days.day AND t.a IS NOT NULL AND t.d IS NULL) AS no_departure
+FROM states s CROSS JOIN days JOIN stays t ON t.state_code IS NOT DISTINCT FROM s.state_code
+GROUP BY 1, 2
+"""

@@ -38,7 +38,7 @@ def inputs_under(root: str) -> wh.Inputs:
 
 def dim_visatypes(spark: SparkSession, root: str) -> DataFrame:
     """Visa-type dimension: observed classes of admission with stable keys."""
-    return modeling.dim_visatypes(clean_arrivals(spark, root))
+    return modeling.dim_visatypes(wh.observed_members(raw(spark, root, "arrivals"), "visatype"))
 
 
 DIM_VISATYPES_MEMBERS_SQL = f"WITH {CLEAN_ARRIVALS_CTE} SELECT DISTINCT visatype AS visa_type FROM clean"
@@ -46,12 +46,12 @@ DIM_VISATYPES_MEMBERS_SQL = f"WITH {CLEAN_ARRIVALS_CTE} SELECT DISTINCT visatype
 
 def surrogate_key_stability(spark: SparkSession, root: str) -> DataFrame:
     """Visa-type keys computed from the member alone, independent of partitioning and load order."""
-    return modeling.dim_visatypes(clean_arrivals(spark, root))
+    return modeling.dim_visatypes(wh.observed_members(raw(spark, root, "arrivals"), "visatype"))
 
 
 def dim_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Calendar dimension: one row per observed arrival date with its parts."""
-    return modeling.dim_calendar(clean_arrivals(spark, root))
+    return modeling.dim_calendar(wh.observed_members(raw(spark, root, "arrivals"), "arrdate"))
 
 
 DIM_CALENDAR_SQL = f"""
@@ -71,7 +71,7 @@ FROM d
 def dim_countries(spark: SparkSession, root: str) -> DataFrame:
     """Country dimension: observed residence codes with label and mean temperature."""
     return modeling.dim_countries(
-        clean_arrivals(spark, root), raw(spark, root, "country_codes"), clean_temperatures(spark, root)
+        wh.observed_members(raw(spark, root, "arrivals"), "i94res"), raw(spark, root, "country_codes"), clean_temperatures(spark, root)
     )
 
 
@@ -97,13 +97,22 @@ DIM_COUNTRIES_EXACT_SQL = _dim_countries_sql(exact=True)
 def dim_countries_exact(spark: SparkSession, root: str) -> DataFrame:
     """Country dimension matching temperature names to labels exactly."""
     return modeling.dim_countries(
-        clean_arrivals(spark, root),
+        wh.observed_members(raw(spark, root, "arrivals"), "i94res"),
         raw(spark, root, "country_codes"),
         clean_temperatures(spark, root),
         exact=True,
     )
 
 
+def dim_countries_aliased(spark: SparkSession, root: str, aliases: DataFrame) -> DataFrame:
+    """Country dimension in which readings also count for the labels that ``aliases`` gives their country."""
+    return modeling.dim_countries(
+        wh.observed_members(raw(spark, root, "arrivals"), "i94res"),
+        raw(spark, root, "country_codes"),
+        modeling.under_labels(clean_temperatures(spark, root), aliases),
+    )
+
+
 def dim_demographics(spark: SparkSession, root: str) -> DataFrame:
     """Demographics dimension: cleaned rows, snake-case names, keyed by city, state and race."""
     return modeling.dim_demographics(clean_demographics(spark, root))
@@ -114,11 +123,6 @@ def fact_immigration(spark: SparkSession, root: str) -> DataFrame:
     return modeling.fact_immigration(clean_arrivals(spark, root))
 
 
-def country_mean_temperature_exact(spark: SparkSession, root: str) -> DataFrame:
-    """Mean temperature per exact country text (the name matching of the exact mode)."""
-    return modeling.country_mean_temperature(clean_temperatures(spark, root), exact=True)
-
-
 # --------------------------------------------------------------- the build
 
 
@@ -128,6 +132,13 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return result.report
 
 
+def build_from_sources(spark: SparkSession, inputs: wh.Inputs) -> DataFrame:
+    """Whole build from inputs of any mix of formats; control totals of the written tables."""
+    out = new_work_dir(spark, "warehouse")
+    wh.build_warehouse(spark, inputs, out)
+    return wh.control_totals(wh.read_warehouse(spark, out))
+
+
 def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse, then check the five written tables against their contracts."""
     result = wh.build_warehouse(spark, inputs_under(root), new_work_dir(spark, "warehouse"))

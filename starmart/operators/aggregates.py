@@ -22,16 +22,6 @@ def group_count(df: DataFrame, keys: Sequence[str | Column], name: str = "rows")
     )
 
 
-def group_mean(
-    df: DataFrame, keys: Sequence[str | Column], value: str, name: str, count_name: str | None = None
-) -> DataFrame:
-    """Arithmetic mean of ``value`` per group, each row weighing the same."""
-    aggs = [F.avg(col(value)).alias(name)]
-    if count_name:
-        aggs.append(F.count(col(value)).alias(count_name))
-    return df.groupBy(*[col(k) if isinstance(k, str) else k for k in keys]).agg(*aggs)
-
-
 def distinct_values(df: DataFrame, *cols: str) -> DataFrame:
     """Observed members of some columns; NULL is one member."""
     return df.select(*[col(c) for c in cols]).distinct()

@@ -1,28 +1,10 @@
-"""Projections: select, drop, rename, derive and cast columns."""
+"""Projections."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-
-from starmart.functions.missing import col
-
-
-def select_columns(df: DataFrame, *cols: str | Column, **aliases: str) -> DataFrame:
-    """Pick columns by name or expression; ``aliases`` maps new name -> source column."""
-    exprs = [col(c) if isinstance(c, str) else c for c in cols]
-    exprs += [col(src).alias(new) for new, src in aliases.items()]
-    return df.select(*exprs)
-
-
-def drop_columns(df: DataFrame, *names: str, strict: bool = False) -> DataFrame:
-    """Remove listed columns; with ``strict`` an unknown name raises."""
-    if strict:
-        unknown = [n for n in names if n not in df.columns]
-        if unknown:
-            raise ValueError(f"cannot drop unknown columns: {unknown}")
-    return df.drop(*names)
+from pyspark.sql import DataFrame
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -31,15 +13,3 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     if unknown:
         raise ValueError(f"cannot rename unknown columns: {unknown}")
     return df.withColumnsRenamed(dict(mapping))
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace computed columns in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str], safe: bool = True) -> DataFrame:
-    """Change column types; ``safe`` turns impossible casts into NULL instead of raising."""
-    return df.withColumns(
-        {n: (col(n).try_cast(t) if safe else col(n).cast(t)) for n, t in types.items()}
-    )

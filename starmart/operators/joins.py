@@ -1,10 +1,8 @@
-"""Lookups, surrogate-key swaps and code decoding.
+"""Lookups and code decoding.
 
-Joins to code lists leave the strategy to Spark unless the caller proves a
-size bound: a file scan under ``spark.sql.autoBroadcastJoinThreshold`` is
+Joins to code lists leave the strategy to Spark: a file scan under ``spark.sql.autoBroadcastJoinThreshold`` is
 broadcast by the planner, and adaptive execution re-plans shuffled joins
-whose measured side is small. ``bounded_broadcast`` forces a broadcast only
-after checking a row bound, and otherwise leaves the join shuffled.
+whose measured side is small.
 """
 
 from __future__ import annotations
@@ -14,20 +12,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.missing import col
 
-# Largest number of rows a lookup may hold to be broadcast by hint.
-LOOKUP_MAX_ROWS = 100_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
-    """Broadcast-hinted ``df`` if it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def join_code_lookup(
     df: DataFrame,
     lookup: DataFrame,
@@ -54,15 +38,6 @@ def join_code_lookup(
     return joined.drop("__lkey", "__code")
 
 
-def join_surrogate_key(
-    fact: DataFrame, dim: DataFrame, natural: str, dim_natural: str, key: str, drop_natural: bool = True
-) -> DataFrame:
-    """Swap a natural key for the dimension's surrogate key (left join; NULL never matches)."""
-    d = dim.select(F.col(dim_natural).alias("__nat"), F.col(key))
-    out = fact.join(d, col(natural) == F.col("__nat"), "left").drop("__nat")
-    return out.drop(natural) if drop_natural else out
-
-
 def decode_codes(
     df: DataFrame,
     column: Column,

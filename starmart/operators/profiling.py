@@ -25,13 +25,6 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return df.agg(*[F.count_if(flag).alias(name) for name, flag in flags.items()])
 
 
-def unpivot_metrics(
-    wide: DataFrame, ids: Sequence[str], columns: Sequence[str], var: str = "cols", value: str = "values"
-) -> DataFrame:
-    """Turn one wide row per id into (var, value) rows."""
-    return wide.unpivot(list(ids), list(columns), var, value)
-
-
 def _missing_long(df: DataFrame) -> DataFrame:
     """One row per column: ``cols``, ``values`` (missing rows) and ``__rows`` (all rows),
     from a single aggregate pass."""

@@ -167,7 +167,7 @@ def quality_report(
 
 def require_passed(report: DataFrame) -> None:
     """Raise ``QualityCheckFailed`` listing every failed verdict of a report."""
-    failed = report.where(~F.coalesce(F.col("passed"), F.lit(False))).limit(50).collect()
+    failed = report.where(~F.coalesce(F.col("passed"), F.lit(False))).collect()
     if failed:
         lines = ", ".join(
             f"{r['table_name']}.{r['check_name']}({r['column_name']})={r['observed']}" for r in failed

@@ -318,3 +318,40 @@ def approx_top_ports(clean: DataFrame, share: float = 0.01) -> DataFrame:
     return ports.where(
         F.col("i94port").isNotNull() & (F.col("arrivals") >= total * F.lit(share))
     ).select("i94port", F.col("arrivals").cast("double").alias("approx_arrivals"))
+
+
+def arrivals_by_port_weekday(clean: DataFrame) -> DataFrame:
+    """Arrivals per port (exact text, NULL its own group) and weekday of arrival, 1 for Sunday."""
+    weekday = F.dayofweek(sas_date("arrdate")).alias("arrival_weekday")
+    return clean.groupBy("i94port", weekday).agg(F.count(F.lit(1)).alias("arrivals"))
+
+
+def visitors_present_by_day(clean: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Visitors in each state on each day from ``first`` to ``last``, with and without a known departure.
+
+    A stay counts from the day of arrival to the day before departure. Arrivals
+    and departures are counted per state and day first, so the running sums see
+    one row per state and day however many people come.
+    """
+    stays = clean.select(
+        F.col("i94addr").alias("state_code"), sas_date("arrdate").alias("arrival"), sas_date("depdate").alias("departure")
+    )
+    known = F.col("departure").isNotNull()
+    counted = stays.where("arrival is not null and (departure is null or departure > arrival)")
+    events = F.array(
+        F.struct(F.col("arrival").alias("day"), known.cast("int").alias("known"), (~known).cast("int").alias("open")),
+        F.struct(F.col("departure").alias("day"), F.lit(-1).alias("known"), F.lit(0).alias("open")),
+    )
+    changes = (
+        counted.select("state_code", F.inline(events))
+        .where(F.col("day") <= F.lit(last))
+        .groupBy("state_code", F.greatest("day", F.lit(first)).alias("day"))
+        .agg(F.sum("known").alias("known"), F.sum("open").alias("open"))
+    )
+    days = F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
+    grid = stays.select("state_code").distinct().select("state_code", days, F.lit(0).alias("known"), F.lit(0).alias("open"))
+    per_day = grid.unionByName(changes).groupBy("state_code", "day").agg(F.sum("known").alias("known"), F.sum("open").alias("open"))
+    upto = Window.partitionBy("state_code").orderBy("day")
+    return per_day.select(
+        "state_code", "day", F.sum("known").over(upto).alias("present"), F.sum("open").over(upto).alias("no_departure")
+    )

@@ -1,10 +1,9 @@
 """Monthly arrival forecasts per (residence country, port).
 
 Each series is the monthly count of arrivals by arrival date, zero-filled
-from its first month to the last month on record. A least-squares trend
-over the last ``window`` months is extrapolated ``horizon`` months ahead and
-clipped at zero; series with fewer than three months fall back to their
-mean. Trend fits are algebraic aggregates (``regr_slope``,
+from its first month to the last month on record. A least-squares trend over
+the whole history is extrapolated ``horizon`` months ahead and clipped at
+zero; a single month has no trend and is repeated. Trend fits are algebraic aggregates (``regr_slope``,
 ``regr_intercept``), so a series is never gathered into one task.
 """
 
@@ -33,14 +32,11 @@ def monthly_history(clean: DataFrame, keys: list[str]) -> DataFrame:
     return joined.select(*keys, "month", F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"))
 
 
-def forecast_arrivals(
-    history: DataFrame, keys: list[str], horizon: int = 3, window: int = 12
-) -> DataFrame:
+def forecast_arrivals(history: DataFrame, keys: list[str], horizon: int = 3) -> DataFrame:
     """Per series and future month: ``forecast_arrivals`` from a linear trend."""
     last = history.agg(F.max("month")).scalar()
     t = F.months_between("month", F.lit(last)).cast("int")  # 0 for the last month, negative before
-    recent = history.where(t > -window).withColumn("t", t)
-    fits = recent.groupBy(*keys).agg(
+    fits = history.withColumn("t", t).groupBy(*keys).agg(
         F.regr_slope("arrivals", "t").alias("slope"),
         F.regr_intercept("arrivals", "t").alias("intercept"),
         F.avg("arrivals").alias("mean"),
@@ -48,7 +44,7 @@ def forecast_arrivals(
     )
     ahead = fits.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     trend = F.col("intercept") + F.col("slope") * F.col("h")
-    value = F.when((F.col("history_months") >= 3) & F.col("slope").isNotNull(), trend).otherwise(F.col("mean"))
+    value = F.coalesce(trend, F.col("mean"))
     return ahead.select(
         *keys,
         F.add_months(F.lit(last), F.col("h")).alias("forecast_month"),

@@ -60,6 +60,13 @@ def dim_calendar(clean: DataFrame) -> DataFrame:
     return dates.withColumns(calendar_parts(d)).withColumn("id", date_key(d))
 
 
+def under_labels(clean_temps: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Readings with the label in the place of a country name that ``aliases(alias, label)`` lists."""
+    pairs = aliases.select(normalize_name("alias").alias("__alias"), normalize_name("label").alias("__label")).distinct()
+    named = clean_temps.join(pairs, normalize_name("Country") == F.col("__alias"), "left")
+    return named.withColumn("Country", F.coalesce("__label", "Country")).drop("__alias", "__label")
+
+
 def country_mean_temperature(clean_temps: DataFrame, exact: bool = False) -> DataFrame:
     """Mean temperature and reading count per country name.
 

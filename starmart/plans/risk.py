@@ -3,7 +3,7 @@
 Label: the traveller stayed beyond the admitted-until date, by departure
 or, without a departure, by the ``as_of`` date. Travellers are split in
 time: earlier arrivals train the model, the latest ``holdout`` share of
-arrival dates is scored, as new arrivals would be.
+arrival dates is held out. All are scored, and say which side they are on.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_mmddyyyy, sas_date
+from starmart.session import new_work_dir
+from starmart.sources.files import read_parquet, sink_parquet
 
 CATEGORICAL = ("visatype", "i94port", "gender", "mode", "visa", "residence")
 
@@ -53,9 +55,9 @@ def labelled_travellers(clean: DataFrame, as_of: _dt.date = _dt.date(2017, 6, 30
 
 
 def risk_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -66,22 +68,29 @@ def risk_pipeline() -> Pipeline:
         outputCol="features",
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_and_score(travellers: DataFrame, holdout: float = 0.2) -> DataFrame:
-    """Fit on earlier arrivals, score the latest ``holdout`` share of arrival dates."""
+    """Fit on earlier arrivals; score every traveller, with the latest ``holdout`` share of dates held out.
+
+    The travellers are written to the shared folder once: training passes over
+    them many times and must not repeat the cleaning behind them.
+    """
+    spark = travellers.sparkSession
+    path = f"{new_work_dir(spark, 'risk')}/travellers"
+    sink_parquet(travellers, path)
+    travellers = read_parquet(spark, path)
     day = F.datediff("arrival_date", F.lit(_dt.date(1970, 1, 1)))
-    cut = travellers.agg(F.percentile_approx(day, 1.0 - holdout, 10_000)).scalar()
-    train = travellers.where(day < cut)
-    test = travellers.where(day >= cut)
-    model = risk_pipeline().fit(train)
-    scored = model.transform(test)
-    return scored.select(
+    cut = travellers.agg(F.percentile_approx(day, 1.0 - holdout, 10_000)).first()[0]
+    held_out = F.lit(True) if cut is None else day >= cut
+    model = risk_pipeline().fit(travellers.where(~held_out))
+    return model.transform(travellers).select(
         "cicid",
         "admnum",
         "arrival_date",
         "admitted_until",
         F.col("label").cast("int").alias("overstayed"),
+        held_out.alias("held_out"),
         vector_to_array("probability")[1].alias("risk_score"),
     )

@@ -2,28 +2,30 @@
 
 Layout under one output root::
 
+    clean_arrivals/                          cleaned records, for reports
     fact_immigration/i94yr=YYYY/i94mon=M/   the fact, partitioned by file month
     dim_visatypes/                           visa-type dimension
     dim_calendar/arrival_year=/arrival_month=/arrival_week=/
     dim_countries/
     dim_demographics/
 
-Plan of a build: the fact is one pass over the raw arrivals (drop sparse
-columns and empty rows, de-duplicate, project). The visa-type, calendar and
-country dimensions read only the one column they need from the non-empty
-raw rows; exact repeats do not change a set of distinct members, so they
-skip the full-row de-duplication. Keys are functions of the members, so the
-fact never joins a dimension to obtain them.
+Plan of a build: one pass over the raw arrivals drops sparse columns, empty
+rows and repeats, and stores the cleaned records. The fact is a projection of
+that table, and each dimension reads the one column it needs from it. Keys are
+functions of the members, so the fact never joins a dimension to obtain them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starmart.functions.missing import is_missing, missing_flags
 from starmart.functions.text import normalize_name
 from starmart.operators.aggregates import distinct_values
 from starmart.operators.joins import join_code_lookup
@@ -33,15 +35,16 @@ from starmart.operators.rows import drop_empty_rows
 from starmart.plans import cleaning, modeling
 from starmart.schemas import (
     ARRIVAL_SPARSE_COLUMNS,
+    CLEAN_ARRIVALS,
     RAW_SCHEMAS,
     WAREHOUSE_REQUIRED,
     WAREHOUSE_SCHEMAS,
     WAREHOUSE_VIEWS,
     column_names,
 )
+from starmart.session import new_work_dir
 from starmart.sources.catalog import register_views
 from starmart.sources.files import (
-    overwrite_partitions,
     read_parquet,
     sink_csv,
     sink_parquet,
@@ -58,51 +61,75 @@ CONTRACTS = {name: column_names(schema) for name, schema in WAREHOUSE_SCHEMAS.it
 
 
 @dataclass
-class Inputs:
-    """Locations and format of the four raw inputs of a build."""
+class Source:
+    """Location of one raw input, with its own format and reader options."""
 
-    arrivals: str
-    city_temperatures: str
-    city_demographics: str
-    country_codes: str
+    path: str
     fmt: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+
+@dataclass
+class Inputs:
+    """The four raw inputs of a build; a plain path means Parquet."""
+
+    arrivals: str | Source
+    city_temperatures: str | Source
+    city_demographics: str | Source
+    country_codes: str | Source
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return read_table(spark, getattr(self, name), RAW_SCHEMAS[name], self.fmt, **self.options)
+        given = getattr(self, name)
+        source = Source(given) if isinstance(given, str) else given
+        if source.fmt == "csv":
+            return scan_csv(spark, source.path, RAW_SCHEMAS[name], **source.options)
+        return read_table(spark, source.path, RAW_SCHEMAS[name], source.fmt, **source.options)
 
 
 @dataclass
 class BuildResult:
-    """What a build wrote: the row report, the cleaning audit and the quality verdicts."""
+    """What a build wrote: the row report, the cleaning audit, the quality verdicts and the key check."""
 
     root: str
     report: DataFrame
     audit: DataFrame
     quality: DataFrame
+    keys: DataFrame
 
 
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def non_empty_arrivals(raw: DataFrame) -> DataFrame:
-    """Raw arrivals without the sparse columns and without rows empty everywhere."""
-    return drop_empty_rows(raw.drop(*ARRIVAL_SPARSE_COLUMNS))
+def observed_members(arrivals: DataFrame, column: str) -> DataFrame:
+    """Distinct values of one column over the non-empty raw arrivals, NULL (and NaN) included.
+
+    Repeated rows do not change a set of members, so nothing is de-duplicated.
+    Present values need a scan of their column only. Whether a missing value is a
+    member depends on the rest of its row; that search stops at the first find.
+    """
+    present = arrivals.select(column).where(~is_missing(column, arrivals.schema[column].dataType)).distinct()
+    full = drop_empty_rows(arrivals.drop(*ARRIVAL_SPARSE_COLUMNS))
+    kinds = [F.col(column).isNull()]
+    if arrivals.schema[column].dataType.typeName() == "double":
+        kinds.append(F.isnan(column))
+    for kind in kinds:
+        present = present.unionByName(full.where(kind).select(column).limit(1))
+    return present
 
 
 def plan_tables(
-    raw: Mapping[str, DataFrame], audit: CleaningAudit | None = None
+    raw: Mapping[str, DataFrame], audit: CleaningAudit | None = None, clean: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """The five warehouse tables as lazy plans over the raw inputs."""
-    clean = cleaning.clean_arrivals(raw["arrivals"], audit)
-    members = non_empty_arrivals(raw["arrivals"])
+    """The five warehouse tables as lazy plans over the raw inputs, or over stored ``clean`` arrivals."""
+    if clean is None:
+        clean = cleaning.clean_arrivals(raw["arrivals"], audit)
     temps = cleaning.clean_temperatures(raw["city_temperatures"], audit)
     demo = cleaning.clean_demographics(raw["city_demographics"], audit=audit)
     return {
-        "dim_visatypes": modeling.dim_visatypes(members),
-        "dim_calendar": modeling.dim_calendar(members),
-        "dim_countries": modeling.dim_countries(members, raw["country_codes"], temps),
+        "dim_visatypes": modeling.dim_visatypes(clean),
+        "dim_calendar": modeling.dim_calendar(clean),
+        "dim_countries": modeling.dim_countries(clean, raw["country_codes"], temps),
         "dim_demographics": modeling.dim_demographics(demo),
         "fact_immigration": modeling.fact_immigration(clean),
     }
@@ -111,15 +138,14 @@ def plan_tables(
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> None:
     """Write dimensions first, then the fact, each replacing earlier output."""
     for name in ("dim_visatypes", "dim_countries", "dim_demographics"):
-        sink_parquet(tables[name].coalesce(1), table_location(root, name))
+        sink_parquet(tables[name], table_location(root, name))
     sink_parquet_partitioned(
         tables["dim_calendar"], table_location(root, "dim_calendar"), CALENDAR_PARTITIONS
     )
-    # The fact keeps the partitioning of its de-duplication shuffle: each task
-    # writes its rows into the month folders it holds, so no single task
-    # receives a whole month.
+    # Rebalancing gathers each month in a few tasks and splits a month too large for one.
     (
         tables["fact_immigration"]
+        .hint("rebalance", *FACT_PARTITIONS)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 5_000_000)
         .partitionBy(*FACT_PARTITIONS)
@@ -135,6 +161,11 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
+def written_as_is(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The written tables with whatever columns their files hold."""
+    return {name: read_parquet(spark, table_location(root, name)) for name in TABLES}
+
+
 def quality_of(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Emptiness, null and schema verdicts of the five tables against their contracts."""
     return quality_report(spark, tables, CONTRACTS, WAREHOUSE_REQUIRED)
@@ -174,6 +205,35 @@ def key_uniqueness(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, missing values and a control total per table and column.
+
+    The total is the number of characters of a text column and the sum of a
+    numeric one; dates and surrogate keys have none. Equal totals before and
+    after a transfer show that nothing was lost or altered.
+    """
+    parts = []
+    for name, df in tables.items():
+        entries = []
+        for column, missing in missing_flags(df).items():
+            kind = df.schema[column].dataType
+            value = F.length(column) if isinstance(kind, T.StringType) else F.col(column)
+            summed = isinstance(kind, (T.StringType, T.NumericType)) and column not in DIMENSION_KEYS.values()
+            total = F.sum(F.when(~missing, value).cast("double")) if summed else F.lit(None).cast("double")
+            entries.append(
+                F.struct(
+                    F.lit(column).alias("column_name"),
+                    F.count(F.lit(1)).alias("row_count"),
+                    F.count_if(missing).alias("missing"),
+                    total.alias("control_total"),
+                )
+            )
+        parts.append(
+            df.agg(F.array(*entries).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_warehouse(
     spark: SparkSession, inputs: Inputs, root: str, gate: bool = False
 ) -> BuildResult:
@@ -187,16 +247,21 @@ def build_warehouse(
     raw = {name: inputs.read(spark, name) for name in
            ("arrivals", "city_temperatures", "city_demographics", "country_codes")}
     audit = CleaningAudit()
-    tables = plan_tables(raw, audit)
     if gate:
         require_passed(quality_of(spark, plan_tables(raw)))
-    write_tables(tables, root)
-    written = read_warehouse(spark, root)
+    stored = table_location(root, "clean_arrivals")
+    sink_parquet(cleaning.clean_arrivals(raw["arrivals"], audit), stored)
+    write_tables(plan_tables(raw, audit, read_parquet(spark, stored, CLEAN_ARRIVALS)), root)
+    written = written_as_is(spark, root)
     quality = quality_of(spark, written).cache()
+    keys = key_uniqueness(written).cache()
+    collided = [row.table_name for row in keys.where("not passed").collect()]
+    if collided:
+        raise ValueError(f"surrogate keys are not unique in {collided}")
     report = quality.where(F.col("check_name") == "not_empty").select(
         "table_name", F.col("observed").alias("row_count")
     )
-    return BuildResult(root, report, audit.report(spark), quality)
+    return BuildResult(root, report, audit.report(spark), quality, keys)
 
 
 def star_query(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -247,14 +312,14 @@ def reload_csv(spark: SparkSession, root: str, names: Iterable[str] = TABLES) ->
 
 
 def verify_reload(written: Mapping[str, DataFrame], reloaded: Mapping[str, DataFrame]) -> None:
-    """Raise unless every reloaded table parses and holds as many rows as was written.
+    """Raise unless every reloaded table has as many rows, and values per column, as was written.
 
-    All counts run as one job (a union of one-row aggregates); the CSV
-    reader's fail-fast mode turns any unparsable field into an error.
+    Counting the values of a column makes the reader parse it, and its fail-fast
+    mode turns any unparsable field into an error. All counts run as one job.
     """
     parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(side).alias("side"), "rows"
+        df.agg(F.array(F.count(F.lit(1)), *[F.count(c) for c in df.columns]).alias("counts")).select(
+            F.lit(name).alias("table_name"), F.lit(side).alias("side"), "counts"
         )
         for side, tables in (("written", written), ("reloaded", reloaded))
         for name, df in tables.items()
@@ -262,12 +327,12 @@ def verify_reload(written: Mapping[str, DataFrame], reloaded: Mapping[str, DataF
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    counts: dict[str, dict[str, int]] = {}
+    counts: dict[str, dict[str, list[int]]] = {}
     for r in union.collect():
-        counts.setdefault(r["table_name"], {})[r["side"]] = r["rows"]
+        counts.setdefault(r["table_name"], {})[r["side"]] = r["counts"]
     bad = {t: c for t, c in counts.items() if c.get("written") != c.get("reloaded")}
     if bad:
-        raise ValueError(f"reloaded CSV tables differ in row count: {bad}")
+        raise ValueError(f"reloaded CSV tables differ in rows or values: {bad}")
 
 
 # ---------------------------------------------------------------- refresh
@@ -323,13 +388,15 @@ def load_month(
 
     Dimensions first: new visa types, dates and residence codes are appended
     with their stable keys; existing members are never rewritten. Then the
-    month's fact partition is replaced (dynamic partition overwrite), so a
-    rerun or a restart after a stop leaves exactly one copy of the month.
-    Exact repeats always share their file month, so de-duplicating within the
-    month de-duplicates globally.
+    month's own folder of the fact is replaced, so a rerun or a restart after a
+    stop leaves exactly one copy of the month, and none of a month that has
+    become empty. Exact repeats always share their file month, so de-duplicating
+    within the month de-duplicates globally. The raw arrivals are read once.
     """
     arrivals = raw["arrivals"].where((F.col("i94yr") == year) & (F.col("i94mon") == month))
-    members = non_empty_arrivals(arrivals)
+    stored = f"{new_work_dir(spark, 'month')}/clean_arrivals"
+    sink_parquet(cleaning.clean_arrivals(arrivals), stored)
+    members = read_parquet(spark, stored, CLEAN_ARRIVALS)
 
     path = table_location(root, "dim_visatypes")
     existing = _read_or_empty(spark, path, "dim_visatypes")
@@ -346,8 +413,8 @@ def load_month(
     new = new_countries(members, existing, raw["country_codes"], raw["city_temperatures"])
     new.coalesce(1).write.mode("append").parquet(path)
 
-    fact = modeling.fact_immigration(cleaning.clean_arrivals(arrivals))
-    overwrite_partitions(fact, table_location(root, "fact_immigration"), FACT_PARTITIONS)
+    fact = modeling.fact_immigration(members).drop(*FACT_PARTITIONS)
+    sink_parquet(fact, f"{table_location(root, 'fact_immigration')}/i94yr={year}/i94mon={month}")
 
 
 def ensure_demographics(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> None:
@@ -355,7 +422,7 @@ def ensure_demographics(spark: SparkSession, raw: Mapping[str, DataFrame], root:
     path = table_location(root, "dim_demographics")
     if _read_or_empty(spark, path, "dim_demographics").limit(1).count() == 0:
         demo = modeling.dim_demographics(cleaning.clean_demographics(raw["city_demographics"]))
-        sink_parquet(demo.coalesce(1), path)
+        sink_parquet(demo, path)
 
 
 def month_summary(spark: SparkSession, root: str, months: Iterable[tuple[int, int]]) -> DataFrame:

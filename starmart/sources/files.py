@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Files whose quoted text spans lines are read whole, so exports keep them small.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
@@ -18,7 +22,7 @@ def scan_csv(
 ) -> DataFrame:
     """Read delimited text with a header. A declared ``schema`` avoids the inference scan.
 
-    Quoted fields keep separators, quotes and surrounding spaces; an empty
+    Quoted fields keep separators, doubled quotes and surrounding spaces; an empty
     unquoted field is NULL. By default the header names are not checked and
     the schema's columns are matched by position; pass
     ``enforceSchema="false"`` to require header names equal to the schema's.
@@ -31,6 +35,7 @@ def scan_csv(
         "mode": "FAILFAST",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "escape": '"',
     }
     if schema is None:
         settings["inferSchema"] = "true"
@@ -63,6 +68,8 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("escape", '"')
+        .option("maxRecordsPerFile", CSV_ROWS_PER_FILE)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -84,22 +91,6 @@ def sink_parquet_partitioned(df: DataFrame, path: str, partition_by: Sequence[st
     df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay.
-
-    Uses dynamic partition overwrite, so rerunning the same load replaces
-    what the earlier run wrote instead of adding to it.
-    """
-    cols = list(partition_by)
-    (
-        df.repartition(*cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
-    )
-
-
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table; with ``schema`` the columns are read by name in that order."""
     df = spark.read.parquet(path)

@@ -26,16 +26,3 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     inference and its column types are fixed.
     """
     return read_table(spark, table_path(root, name), RAW_SCHEMAS[name])
-
-
-class RawInputs:
-    """The raw tables under one input root, read lazily by name."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.root, name)
-        raise AttributeError(name)

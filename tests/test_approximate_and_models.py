@@ -107,3 +107,12 @@ def test_risk_model_learns_planted_signal(spark):
     pos = [r["risk_score"] for r in scored if r["overstayed"] == 1]
     neg = [r["risk_score"] for r in scored if r["overstayed"] == 0]
     assert pos and neg and min(pos) > max(neg)
+
+
+def test_every_traveller_of_the_files_is_scored(spark, sf_tiny):
+    scored = models.overstay_risk_model(spark, sf_tiny)
+    travellers = risk.labelled_travellers(clean_arrivals(spark, sf_tiny))
+    assert scored.count() == travellers.count()
+    sides = {r["held_out"]: r["n"] for r in scored.groupBy("held_out").agg(F.count("*").alias("n")).collect()}
+    assert sides[False] > sides[True] > 0
+    assert scored.where("risk_score between 0 and 1").count() == scored.count()

@@ -16,6 +16,8 @@ CASES = {
     "stay_length_by_country": (reports.stay_length_by_country, reports.STAY_LENGTH_BY_COUNTRY_SQL),
     "overstay_candidates": (reports.overstay_candidates, reports.OVERSTAY_CANDIDATES_SQL),
     "arrivals_by_visa_weekday": (reports.arrivals_by_visa_weekday, reports.ARRIVALS_BY_VISA_WEEKDAY_SQL),
+    "arrivals_by_port_weekday": (reports.arrivals_by_port_weekday, reports.ARRIVALS_BY_PORT_WEEKDAY_SQL),
+    "visitors_present_by_day": (reports.visitors_present_by_day, reports.VISITORS_PRESENT_BY_DAY_SQL),
     "age_profile_by_visa_category": (
         reports.age_profile_by_visa_category, reports.AGE_PROFILE_BY_VISA_CATEGORY_SQL),
     "gender_mix_by_origin": (reports.gender_mix_by_origin, reports.GENDER_MIX_BY_ORIGIN_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io as _io
 
-from starmart.jobs import io, preparation, reports
+from starmart.jobs import io, preparation, reports, warehouse
 from starmart.plans import modeling
 from starmart.jobs.common import clean_arrivals
 from starmart.session import new_work_dir
@@ -39,3 +39,9 @@ def test_calendar_month_read_prunes_partitions(spark, sf_small):
     text = plan_text(io.read_calendar_month(spark, path, 2016, 7))
     filters = [line for line in text.splitlines() if line.strip().startswith("PartitionFilters")]
     assert filters and "arrival_year" in filters[0] and "arrival_month" in filters[0]
+
+
+def test_dimensions_read_one_column_for_their_members(spark, sf_small):
+    for job, column in ((warehouse.dim_visatypes, "visatype"), (warehouse.dim_calendar, "arrdate"), (warehouse.dim_countries, "i94res")):
+        scans = [line for line in plan_text(job(spark, sf_small)).splitlines() if line.startswith("ReadSchema")]
+        assert any(line.split("struct<")[1].split(":")[0] == column and "," not in line for line in scans), scans

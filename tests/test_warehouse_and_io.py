@@ -1,26 +1,24 @@
-"""Whole build, monthly refresh, CSV export and reload, text readers and the SAS source."""
+"""Whole build, monthly refresh, CSV export and reload, and text readers."""
 
 from __future__ import annotations
 
 import glob
-import math
 import os
-import tempfile
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs import io, warehouse
+from starmart.jobs import io, preparation, warehouse
 from starmart.jobs.common import clean_arrivals, clean_demographics, clean_temperatures
-from starmart.plans import modeling
+from starmart.operators.quality import QUALITY_REPORT, QualityCheckFailed, require_passed
+from starmart.plans import cleaning, modeling
 from starmart.plans import warehouse as wh
-from starmart.schemas import ARRIVALS, DEMOGRAPHICS_FILE_HEADERS
+from starmart.schemas import DEMOGRAPHICS_FILE_HEADERS
 from starmart.session import local_path, new_work_dir
 from starmart.sources.files import sink_csv
-from starmart.sources.sas import make_source
 from starmart.sources.tables import read_raw
 from tests.conftest import assert_same_bag, rows_of
+from tests.rows import arrivals, country_codes, day, demographics, temperatures
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +91,7 @@ def test_refresh_equals_fact_per_month(spark, sf_tiny):
     # Dimensions hold each member once, with the same members as a full build
     # restricted to rows that have a file month.
     monthly = read_raw(spark, sf_tiny, "arrivals").where(F.col("i94yr").isNotNull() & F.col("i94mon").isNotNull())
-    members = wh.non_empty_arrivals(monthly)
+    members = cleaning.clean_arrivals(monthly)
     assert_same_bag(rows_of(tables["dim_visatypes"]), rows_of(modeling.dim_visatypes(members)))
     assert_same_bag(rows_of(tables["dim_calendar"]), rows_of(modeling.dim_calendar(members)))
     temps = clean_temperatures(spark, sf_tiny)
@@ -156,30 +154,6 @@ def test_semicolon_reader_rejects_wrong_headers(spark, odd_dir):
         io.scan_demographics_semicolon(spark, f"{work}/d").collect()
 
 
-def test_sas_source_one_partition_per_file_with_chunks(spark):
-    # Made-up decoded chunks stand in for real SAS files: pandas can read but not write them.
-    folder = tempfile.mkdtemp(prefix="sas-")
-    for name in ("a", "b", "c"):
-        open(os.path.join(folder, f"{name}.sas7bdat"), "wb").close()
-
-    def fake_chunks(path, rows, encoding):
-        stem = os.path.basename(path)[0]
-        n = {"a": 5, "b": 3, "c": 0}[stem]
-        frame = pd.DataFrame({"cicid": [float(i) for i in range(n)], "i94port": [stem] * n,
-                              "visatype": [b"B2"] * n, "depdate": [math.nan] * n})
-        for start in range(0, n, 2):
-            yield frame.iloc[start:start + 2]
-
-    spark.dataSource.register(make_source(fake_chunks))
-    df = spark.read.format("sas7bdat").schema(ARRIVALS).load(folder)
-    assert df.rdd.getNumPartitions() == 3
-    rows = df.collect()
-    assert len(rows) == 8
-    assert {r["i94port"] for r in rows} == {"a", "b"}
-    # SAS has no NaN: a missing number decodes as NaN in pandas and is stored as NULL.
-    assert all(r["visatype"] == "B2" and r["i94yr"] is None and r["depdate"] is None for r in rows)
-
-
 def test_key_uniqueness_passes_on_given_tables(spark, sf_small):
     got = {r["table_name"]: r for r in warehouse.warehouse_key_uniqueness(spark, sf_small).collect()}
     assert set(got) == {"dim_visatypes", "dim_calendar", "dim_demographics"}
@@ -192,3 +166,98 @@ def test_key_uniqueness_detects_duplicate_keys(spark):
     got = {r["table_name"]: r["passed"] for r in wh.key_uniqueness(
         {"dim_visatypes": dim, "dim_calendar": ok, "dim_demographics": ok}).collect()}
     assert got == {"dim_visatypes": False, "dim_calendar": True, "dim_demographics": True}
+
+
+def small_inputs(spark, root, **formats):
+    """Made-up inputs of a tiny build, each written in its own format."""
+    rows = [{"cicid": float(i), "admnum": float(i), "i94mon": 4.0 + i % 2, "i94res": 101.0} for i in range(40)]
+    tables = {
+        "arrivals": arrivals(spark, *rows),
+        "city_temperatures": temperatures(spark, (day(2000, 1, 1), 8.5, 0.1, 'The "Old" City, North', " albania ")),
+        "city_demographics": demographics(spark, ("A; B", "New York", 30.0, 1, 2, 3, 4, 5, 2.5, "NY", 'say "hi"', 7)),
+        "country_codes": country_codes(spark, (101, "ALBANIA"), (102, 'X, "Y"')),
+    }
+    sources = {}
+    for name, df in tables.items():
+        sep = formats.get(name)
+        path = f"{root}/{name}"
+        sink_csv(df, path, sep=sep) if sep else df.write.parquet(path)
+        sources[name] = wh.Source(path, "csv", {"sep": sep}) if sep else path
+    return wh.Inputs(**sources), tables
+
+
+def test_build_from_mixed_text_and_parquet(spark):
+    root = new_work_dir(spark, "test_mixed")
+    mixed, _ = small_inputs(spark, f"{root}/a", city_temperatures=",", city_demographics=";", country_codes=",")
+    plain, _ = small_inputs(spark, f"{root}/b")
+    totals = []
+    for inputs, out in ((mixed, f"{root}/m"), (plain, f"{root}/p")):
+        built = wh.build_warehouse(spark, inputs, out)
+        assert all(r["passed"] for r in built.keys.collect())
+        totals.append(rows_of(wh.control_totals(wh.read_warehouse(spark, out))))
+    assert_same_bag(*totals)
+    race = [r for r in totals[0] if r[:2] == ("dim_demographics", "race")]
+    assert race == [("dim_demographics", "race", 1, 0, 8.0)]
+
+
+def test_schema_check_sees_added_and_removed_columns(spark):
+    root = new_work_dir(spark, "test_schema")
+    inputs, _ = small_inputs(spark, f"{root}/in")
+    wh.build_warehouse(spark, inputs, f"{root}/out")
+    written = wh.written_as_is(spark, f"{root}/out")
+    written["dim_visatypes"].withColumn("extra", F.lit(1)).write.parquet(f"{root}/more/dim_visatypes")
+    written["dim_countries"].drop("country_name").write.parquet(f"{root}/more/dim_countries")
+    changed = {name: spark.read.parquet(f"{root}/more/{name}") for name in ("dim_visatypes", "dim_countries")}
+    report = wh.quality_of(spark, {**written, **changed}).where("check_name = 'schema'").collect()
+    assert {r["table_name"] for r in report if not r["passed"]} == {"dim_visatypes", "dim_countries"}
+
+
+def test_month_reload_replaces_also_by_nothing_and_runs_in_parallel(spark):
+    root = new_work_dir(spark, "test_reload")
+    _, tables = small_inputs(spark, f"{root}/in")
+    for month in (4, 5):
+        wh.load_month(spark, tables, 2016, month, f"{root}/out")
+    count = lambda: {(r["i94yr"], r["i94mon"]): r["fact_rows"] for r in wh.month_summary(spark, f"{root}/out", [(2016, 4), (2016, 5)]).collect()}
+    assert count() == {(2016, 4): 20, (2016, 5): 20}
+    gone = {**tables, "arrivals": tables["arrivals"].where("i94mon = 4")}
+    wh.load_month(spark, gone, 2016, 5, f"{root}/out")
+    assert count() == {(2016, 4): 20}
+    # With small partitions asked for, one month is written by several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        wh.load_month(spark, tables, 2016, 4, f"{root}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    fact = spark.read.parquet(f"{root}/out/fact_immigration").where("i94mon = 4")
+    assert fact.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_hand_written_csv_with_doubled_quotes(spark, tmp_path):
+    comma, semicolon = tmp_path / "codes.csv", tmp_path / "demo.csv"
+    comma.write_text('code,Name\n1,"say ""hi"" now"\n2,"a ""b"", c"\n')
+    assert rows_of(io.scan_country_codes_csv(spark, str(comma))) == [(1, 'say "hi" now'), (2, 'a "b", c')]
+    semicolon.write_text(";".join(DEMOGRAPHICS_FILE_HEADERS) + '\n"A ""x""; B";S;1.5;1;2;3;4;5;2.5;NY;R;7\n')
+    assert rows_of(io.scan_demographics_semicolon(spark, str(semicolon)))[0][0] == 'A "x"; B'
+
+
+def test_verify_reload_parses_every_field(spark):
+    root = new_work_dir(spark, "test_verify")
+    spark.createDataFrame([("x", "not a number")], "country_code string, country_name string").selectExpr(
+        "country_code", "country_name", "cast(null as double) average_temperature").write.option("header", True).csv(f"{root}/dim_countries")
+    written = {"dim_countries": spark.createDataFrame([(1.0, "n", None)], wh.WAREHOUSE_SCHEMAS["dim_countries"])}
+    with pytest.raises(Exception):
+        wh.verify_reload(written, wh.reload_csv(spark, root, ["dim_countries"]))
+
+
+def test_every_failed_check_is_reported(spark):
+    report = spark.createDataFrame([("t", "nulls", f"c{i}", 1, False) for i in range(70)], QUALITY_REPORT)
+    with pytest.raises(QualityCheckFailed) as error:
+        require_passed(report)
+    assert str(error.value).count("t.nulls") == 70
+
+
+def test_trimmed_arrivals_lose_their_sparse_columns(spark, sf_tiny):
+    report, trimmed = preparation.trim_arrivals(spark, sf_tiny)
+    kept = {r["cols"] for r in report.collect() if r["kept"]}
+    assert set(trimmed.columns) == kept and "occup" not in kept
+    assert_same_bag(rows_of(preparation.drop_sparse_columns(spark, sf_tiny)), rows_of(report))
