@@ -28,8 +28,8 @@ from starmart.llm.components import connected_components
 from starmart.llm.storage import stored
 from starmart.llm.words import MULTIPLIER, chunks, lower_words, mixed, window_hashes
 
-BANDS = 30
-ROWS_PER_BAND = 5
+BANDS = 50
+ROWS_PER_BAND = 7
 PIVOT_ROUNDS = 3
 # Shingles whose signatures are worked out together; they fit a core's cache.
 BLOCK = 32_768
@@ -140,7 +140,7 @@ def near_duplicate_groups(
     Documents are linked when their sets of ``shingle_words``-word shingles have
     a Jaccard similarity of ``percent`` or more; ``component`` is the smallest id
     reachable over links. A pair at exactly 80 % is missed as a candidate with a
-    probability of about 7 in a million, and pairs above it far more rarely.
+    probability of about 8 in a million, and pairs above it far more rarely.
 
     NULL texts and texts without a word have no shingles and link with nothing.
     Rows that share an id count as one document. Rows without an id take part in
