@@ -228,7 +228,8 @@ def _with_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
     Shingles that no other open document has cannot be shared. What is left of the
     smaller set bounds the similarity, which rules out most pairs of a large group
-    whose members each changed something else.
+    whose members each changed something else. A pair that shares several buckets
+    comes from the smallest of them only.
     """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = (
@@ -247,11 +248,14 @@ def _with_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         .groupBy("owner.id", "owner.n_shingles")
         .agg(F.count("*").alias("own"))
     )
-    opened = opened.join(own, ["id", "n_shingles"], "left").select(
+    # At most one bucket per band, so the lists stay short.
+    buckets = opened.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    opened = opened.join(own, ["id", "n_shingles"], "left").join(buckets, "id").select(
         "bucket",
         "id",
         "component",
         "largest",
+        "buckets",
         F.col("n_shingles").alias("size"),
         (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"),
     )
@@ -261,7 +265,9 @@ def _with_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         a.filter("component_a <> largest_a")
         .join(b, "bucket")
         .filter("component_a <> component_b")
+        .filter((F.col("component_b") == F.col("largest_b")) | (F.col("id_a") < F.col("id_b")))
         .filter(100 * common >= percent * (F.col("size_a") + F.col("size_b") - common))
+        .filter(F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket"))
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b")
     )
 
