@@ -31,6 +31,8 @@ from starmart.llm.words import MULTIPLIER, chunks, lower_words, mixed, window_ha
 BANDS = 50
 ROWS_PER_BAND = 7
 PIVOT_ROUNDS = 3
+# A shingle is rare in a cluster of candidates when at most so many of them have it.
+RARE = 32
 # Shingles whose signatures are worked out together; they fit a core's cache.
 BLOCK = 32_768
 
@@ -226,10 +228,13 @@ def _with_pivot(members: DataFrame, turn: int) -> DataFrame:
 def _with_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of a bucket that could still connect two components.
 
-    Shingles that no other open document has cannot be shared. What is left of the
-    smaller set bounds the similarity, which rules out most pairs of a large group
-    whose members each changed something else. A pair that shares several buckets
-    comes from the smallest of them only.
+    Shingles that few documents of a cluster have (a cluster is what shared buckets
+    connect) are rare. Without a common rare shingle, the other shingles of the
+    smaller set bound the similarity. Pairs that this bound rules out are looked up
+    by their common rare shingles instead, at most ``RARE`` partners for each. So a
+    large group whose members each changed something else makes few pairs, and none
+    that can be a link is left out. A pair that shares several buckets comes from the
+    smallest of them only.
     """
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = (
@@ -239,37 +244,59 @@ def _with_outsiders(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         .select("bucket", "largest")
     )
     opened = stored(members.join(largest, "bucket"), "open")
-    own = (
-        sets.join(opened.select("id").distinct(), "id", "left_semi")
-        .select("id", F.size("shingles").cast("bigint").alias("n_shingles"), F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min(F.struct("id", "n_shingles")).alias("owner"), F.count("*").alias("n"))
-        .filter("n = 1")
-        .groupBy("owner.id", "owner.n_shingles")
-        .agg(F.count("*").alias("own"))
+    firsts = opened.groupBy("bucket").agg(F.min("id").alias("b"))
+    meetings = opened.join(firsts, "bucket").select(F.col("id").alias("a"), "b").distinct()
+    clusters = connected_components(meetings).withColumnRenamed("component", "cluster")
+    entries = sets.join(clusters, "id").select(
+        "cluster", "id", F.size("shingles").cast("bigint").alias("n_shingles"), F.explode("shingles").alias("shingle")
     )
+    few = entries.groupBy("cluster", "shingle").agg(F.count("*").alias("n")).filter(F.col("n") <= RARE)
+    rare = stored(entries.join(few, ["cluster", "shingle"]), "rare")
+
     # At most one bucket per band, so the lists stay short.
-    buckets = opened.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    opened = opened.join(own, ["id", "n_shingles"], "left").join(buckets, "id").select(
-        "bucket",
+    documents = opened.groupBy("id", "n_shingles", "component").agg(F.collect_set("bucket").alias("buckets"))
+    documents = documents.join(rare.groupBy("id", "n_shingles").agg(F.count("*").alias("rare")), ["id", "n_shingles"], "left")
+    documents = documents.select(
         "id",
         "component",
-        "largest",
-        "buckets",
         F.col("n_shingles").alias("size"),
-        (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("shared"),
+        (F.col("n_shingles") - F.coalesce("rare", F.lit(0))).alias("usual"),
+        "buckets",
     )
-    a, b = (opened.select("bucket", *[F.col(c).alias(f"{c}_{x}") for c in opened.columns[1:]]) for x in "ab")
-    common = F.least("shared_a", "shared_b")
-    return (
+    usual = F.least("usual_a", "usual_b")
+    possible = _reaches(usual, percent)
+
+    a, b = _two_sides(opened.select("bucket", "id", "largest").join(documents, "id"), "bucket")
+    by_bucket = (
         a.filter("component_a <> largest_a")
         .join(b, "bucket")
         .filter("component_a <> component_b")
         .filter((F.col("component_b") == F.col("largest_b")) | (F.col("id_a") < F.col("id_b")))
-        .filter(100 * common >= percent * (F.col("size_a") + F.col("size_b") - common))
+        .filter(possible)
         .filter(F.array_min(F.array_intersect("buckets_a", "buckets_b")) == F.col("bucket"))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b")
     )
+    a, b = _two_sides(rare.filter("n > 1").select("cluster", "shingle", "id").join(documents.drop("buckets"), "id"), "cluster", "shingle")
+    by_rare = (
+        a.join(b, ["cluster", "shingle"])
+        .filter("id_a < id_b and component_a <> component_b")
+        .filter(_similar_sizes("size_a", "size_b", percent) & ~possible)
+        .groupBy("id_a", "id_b", "size_a", "size_b", "usual_a", "usual_b")
+        .agg(F.count("*").alias("common"))
+        .filter(_reaches(usual + F.col("common"), percent))
+    )
+    columns = [F.col("id_a").alias("a"), F.col("id_b").alias("b"), "size_a", "size_b"]
+    return by_bucket.select(columns).unionByName(by_rare.select(columns))
+
+
+def _reaches(common: Column, percent: int) -> Column:
+    """Sets of ``size_a`` and ``size_b`` with that many common shingles are similar enough."""
+    return 100 * common >= percent * (F.col("size_a") + F.col("size_b") - common)
+
+
+def _two_sides(rows: DataFrame, *keys: str) -> list[DataFrame]:
+    """``rows`` twice for a join with itself on ``keys``, other columns ending in ``_a`` and ``_b``."""
+    rest = [c for c in rows.columns if c not in keys]
+    return [rows.select(*keys, *[F.col(c).alias(f"{c}_{side}") for c in rest]) for side in "ab"]
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -67,6 +67,18 @@ def test_near_duplicate_groups_equal_brute_force(spark, width):
     assert {r.id: (r.n_shingles, r.component) for r in got} == brute_components(texts, width, 80)
 
 
+def test_large_group_of_near_copies_equals_brute_force(spark):
+    rng = random.Random(5)
+    base, texts = prose(rng, 120), []
+    for _ in range(8 * near_duplicates.RARE):
+        words = list(base)
+        for _ in range(rng.randrange(3, 16)):
+            words[rng.randrange(len(words))] = f"w{rng.randrange(60)}"
+        texts.append(" ".join(words))
+    got = near_duplicates.near_duplicate_groups(documents(spark, texts), shingle_words=2, percent=80).collect()
+    assert {r.id: (r.n_shingles, r.component) for r in got} == brute_components(texts, 2, 80)
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     empty = documents(spark, []).limit(0)
     assert near_duplicates.drop_near_duplicates(empty).columns == empty.columns
