@@ -141,6 +141,31 @@ LEFT JOIN t ON t.country = {normalize_sql('k.Name')}
 """
 
 
+def arrivals_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals and climate of origin by month, residence country and visa type, with every subtotal."""
+    return analytics.arrivals_dashboard(
+        clean_arrivals(spark, root), raw(spark, root, "country_codes"), clean_temperatures(spark, root)
+    )
+
+
+ARRIVALS_DASHBOARD_SQL = f"""
+WITH {CLEAN_ARRIVALS_CTE}, {CLEAN_TEMPERATURES_CTE},
+t AS (SELECT {normalize_sql('Country')} AS country, avg(AverageTemperature) AS temperature FROM clean_temps GROUP BY 1),
+a AS (SELECT coalesce(year(d) * 100 + month(d), 0) AS month, coalesce(res, -1e9) AS res, k.Name AS name,
+             visatype, t.temperature
+      FROM (SELECT {sas_date_sql('arrdate')} AS d, CASE WHEN NOT isnan(i94res) THEN i94res END AS res, visatype FROM clean)
+      LEFT JOIN country_codes k ON CAST(k.code AS DOUBLE) = res
+      LEFT JOIN t ON t.country = {normalize_sql('k.Name')})
+SELECT grouping(month) = 0 AS by_month, grouping(res) = 0 AS by_country, grouping(visatype) = 0 AS by_visa,
+       CAST(nullif(month, 0) // 100 AS INTEGER) AS arrival_year,
+       CAST(nullif(month, 0) % 100 AS INTEGER) AS arrival_month,
+       nullif(res, -1e9) AS country_code,
+       CASE WHEN grouping(res) = 0 THEN max(name) END AS country_name,
+       visatype AS visa_type, CAST(count(*) AS BIGINT) AS arrivals, avg(temperature) AS origin_temperature
+FROM a GROUP BY CUBE (month, res, visatype)
+"""
+
+
 def warmest_origin_countries(spark: SparkSession, root: str) -> DataFrame:
     """The ten residence countries with the warmest climate and the travellers they send."""
     return analytics.warmest_origin_countries(arrivals_climate_report(spark, root))

@@ -57,6 +57,45 @@ def arrivals_by_origin(clean: DataFrame, country_codes: DataFrame) -> DataFrame:
     return named.select("country_code", "country_name", "arrivals")
 
 
+def arrivals_dashboard(clean: DataFrame, country_codes: DataFrame, clean_temps: DataFrame) -> DataFrame:
+    """Arrivals and climate of origin by month, residence country and visa type, with every subtotal.
+
+    The flags ``by_month``, ``by_country`` and ``by_visa`` tell a subtotal's empty
+    columns from a missing value. The arrivals are counted once; subtotals and
+    country names are worked out from those counts.
+    """
+    day = sas_date("arrdate")
+    counts = clean.groupBy(
+        F.year(day).alias("arrival_year"),
+        F.month(day).alias("arrival_month"),
+        F.when(~F.isnan("i94res"), F.col("i94res")).alias("country_code"),
+        F.col("visatype").alias("visa_type"),
+    ).agg(_count("n"))
+    codes = counts.select("country_code").distinct()
+    countries = label_countries(codes, country_codes, clean_temps).select(
+        F.col("country_code").alias("code"), "country_name", "average_temperature"
+    )
+    known = F.col("average_temperature").isNotNull()
+    totals = (
+        counts.join(countries, F.col("country_code").eqNullSafe(F.col("code")), "left")
+        .withColumn("month", F.struct("arrival_year", "arrival_month"))
+        .withColumn("country", F.struct("country_code", "country_name"))
+        .cube("month", "country", "visa_type")
+        .agg(
+            (F.grouping("month") == 0).alias("by_month"),
+            (F.grouping("country") == 0).alias("by_country"),
+            (F.grouping("visa_type") == 0).alias("by_visa"),
+            F.sum("n").alias("arrivals"),
+            (F.sum(F.col("average_temperature") * F.col("n")) / F.sum(F.when(known, F.col("n")))).alias(
+                "origin_temperature"
+            ),
+        )
+    )
+    return totals.select(
+        "by_month", "by_country", "by_visa", "month.*", "country.*", "visa_type", "arrivals", "origin_temperature"
+    )
+
+
 def arrivals_climate_report(
     clean: DataFrame, country_codes: DataFrame, clean_temps: DataFrame
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from tests.conftest import assert_same_bag, duck, duck_rows, rows_of
 
 CASES = {
     "arrivals_climate_report": (reports.arrivals_climate_report, reports.ARRIVALS_CLIMATE_REPORT_SQL),
+    "arrivals_dashboard": (reports.arrivals_dashboard, reports.ARRIVALS_DASHBOARD_SQL),
     "arrivals_by_period": (reports.arrivals_by_period, reports.ARRIVALS_BY_PERIOD_SQL),
     "arrivals_by_week": (reports.arrivals_by_week, reports.ARRIVALS_BY_WEEK_SQL),
     "arrivals_by_origin": (reports.arrivals_by_origin, reports.ARRIVALS_BY_ORIGIN_SQL),
