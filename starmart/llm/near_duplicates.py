@@ -9,9 +9,10 @@ Jaccard similarity of the full shingle sets confirms it.
 Copies (equal shingle sets) are one class from the start and never meet each
 other in a pair. Inside a bucket, members are first compared with one pivot: the document that
 meets most others, then others in turn.
-Only members that remain outside the bucket's largest component are compared
-with all others, so a group of n near copies costs about n comparisons and
-still loses none of the links that connect it.
+Members that remain outside the bucket's largest component are then compared with
+every member they could still link with, as their common shingles allow. A large
+group of near copies so costs few comparisons per member and still loses none of
+the links that connect it.
 """
 
 from __future__ import annotations
