@@ -17,7 +17,7 @@ from starmart.jobs.common import (
     raw,
     sas_date_sql,
 )
-from starmart.plans import modeling
+from starmart.plans import modeling, publishing
 from starmart.plans import warehouse as wh
 from starmart.session import new_work_dir, table_path
 from starmart.sources.tables import read_raw
@@ -145,6 +145,12 @@ def warehouse_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return result.quality
 
 
+def publish_checked_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build, set rows without a required value aside, publish the rest if every check passes;
+    kept and quarantined rows per table."""
+    return publishing.publish_warehouse(spark, inputs_under(root), new_work_dir(spark, "publication")).report
+
+
 def warehouse_key_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     """Build the dimensions and prove every surrogate key is unique and non-NULL."""
     raw_tables = {

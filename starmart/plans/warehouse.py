@@ -54,7 +54,9 @@ from starmart.sources.files import (
 )
 from starmart.sources.tables import read_table
 
+INPUTS = ("arrivals", "city_temperatures", "city_demographics", "country_codes")
 TABLES = tuple(WAREHOUSE_SCHEMAS)
+DIMENSIONS = tuple(name for name in TABLES if name.startswith("dim_"))
 FACT_PARTITIONS = ("i94yr", "i94mon")
 CALENDAR_PARTITIONS = ("arrival_year", "arrival_month", "arrival_week")
 CONTRACTS = {name: column_names(schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
@@ -162,8 +164,19 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def written_as_is(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The written tables with whatever columns their files hold."""
-    return {name: read_parquet(spark, table_location(root, name)) for name in TABLES}
+    """The written tables with whatever columns their files hold.
+
+    A partitioned table without rows has no files; it counts as empty, with its declared columns.
+    """
+    tables = {}
+    for name in TABLES:
+        path = table_location(root, name)
+        tables[name] = (
+            read_parquet(spark, path)
+            if table_exists(spark, path)
+            else spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+        )
+    return tables
 
 
 def quality_of(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -244,8 +257,7 @@ def build_warehouse(
     of the written tables; the quality verdicts are computed on the written
     tables, not on re-derived plans.
     """
-    raw = {name: inputs.read(spark, name) for name in
-           ("arrivals", "city_temperatures", "city_demographics", "country_codes")}
+    raw = {name: inputs.read(spark, name) for name in INPUTS}
     audit = CleaningAudit()
     if gate:
         require_passed(quality_of(spark, plan_tables(raw)))
