@@ -242,17 +242,32 @@ def test_quality_model_separates_held_out_documents(spark):
     assert quality.learn_quality(docs, labels.limit(0)).scores(["any"])[0] == 0.5
 
 
-def test_scores_follow_counts_of_other_documents(spark):
-    texts = ["the cat sat", "the cat ran", "The dog", None, "", "zebra"]
-    rows = {r.doc_id: r for r in scoring.score_documents(documents(spark, texts)).collect()}
+@pytest.mark.parametrize("width", [2, 3])
+def test_scores_follow_counts_of_other_documents(spark, width):
+    texts = ["the cat sat", "the cat ran", "The dog", None, "", "zebra", "so the cat ran off", "the cat ran and the cat ran"]
+    rows = {r.doc_id: r for r in scoring.score_documents(documents(spark, texts), width=width).collect()}
     words = [(t or "").lower().split() for t in texts]
     for i, own in enumerate(words):
         others = [w for j, w in enumerate(words) if j != i]
         total = sum(map(len, others))
-        alone = lambda w: max(sum(o.count(w) for o in others), 1) / total
-        score = np.log(alone(own[0])) if own else None
-        for a, b in zip(own, own[1:]):
-            both = sum(list(zip(o, o[1:])).count((a, b)) for o in others)
-            score += np.log(both / sum(o.count(a) for o in others) if both else 0.4 * alone(b))
+
+        def held(run):
+            return sum(o[k : k + len(run)] == run for o in others for k in range(len(o)))
+
+        def chance(run):
+            if len(run) == 1:
+                return max(held(run), 1) / total
+            return held(run) / held(run[:-1]) if held(run) else 0.4 * chance(run[1:])
+
+        score = sum(np.log(chance(own[max(0, k + 1 - width) : k + 1])) for k in range(len(own)))
         assert rows[i].n_words == len(own)
         assert rows[i].log_probability == (pytest.approx(score / len(own)) if own else None)
+
+
+def test_rare_words_do_not_predict_each_other(spark):
+    """Made-up junk of words that occur once must score below prose, however many such words there are."""
+    rng = random.Random(7)
+    junk = [" ".join(f"JUNK{rng.randrange(10**12)}" for _ in range(2_000)) for _ in range(60)]
+    texts = [*[" ".join(prose(rng, 100)) for _ in range(40)], *junk]
+    rows = scoring.score_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert max(r.log_probability for r in rows[40:]) < min(r.log_probability for r in rows[:40])
