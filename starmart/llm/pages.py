@@ -32,6 +32,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TEXT = ("script", "style", "noscript", "template", "textarea", "svg", "head")
+# Without an end tag, these run to the end of the page.
+RAW_TEXT = frozenset("script style textarea".split())
 # Names in a path that declare the article, and names that declare everything around it.
 ARTICLE = frozenset("article main".split())
 AROUND = frozenset(
@@ -42,6 +44,12 @@ AROUND = frozenset(
 _TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)|[!?/][^>]*)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+# What can stand in a head: white space, comments, whole elements, and tags without content.
+_IN_HEAD = re.compile(
+    r"""\s+|<!--.*?(?:-->|\Z)|<(?:base|basefont|bgsound|link|meta)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+    r"""|<(title|script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(noscript|template)(?=[\s/>]).*?</\2\s*>""",
+    re.IGNORECASE | re.DOTALL,
+)
 
 
 @dataclass
@@ -54,9 +62,19 @@ class Block:
 
 
 def _skipped(html: str, at: int, name: str) -> int:
-    """Where the element ``name`` opened before ``at`` ends; the end of the page if it never closes."""
+    """Where the element ``name`` opened before ``at`` ends.
+
+    A head without an end tag ends before the first text or tag that cannot stand in
+    one. Other elements that never close hide nothing, unless they hold raw text.
+    """
     end = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(html, at)
-    return end.end() if end else len(html)
+    if end:
+        return end.end()
+    if name == "head":
+        while part := _IN_HEAD.match(html, at):
+            at = part.end()
+        return at
+    return len(html) if name in RAW_TEXT else at
 
 
 def leaf_blocks(html: str | None) -> list[Block]:

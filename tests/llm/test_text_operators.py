@@ -230,6 +230,19 @@ def test_main_text_of_pages(spark):
     assert got[20:22] == ["", ""]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><meta charset='utf-8'><title>hidden</title><script>'<p>'</script><body>",
+        "<head><!-- <p> --><title>hidden</title>\n",
+        "<head><title>hidden</title></head><svg>",
+    ],
+)
+def test_elements_without_end_tag_do_not_hide_the_page(start):
+    blocks = pages.leaf_blocks(f"<html>{start}<p>first</p><p>second</p><script>hidden")
+    assert [block.text for block in blocks] == ["first", "second"]
+
+
 def test_quality_model_separates_held_out_documents(spark):
     rng = random.Random(6)
     texts = [" ".join(prose(rng, 80)) if i % 2 else " ".join([rng.choice(["ha", "ho"])] * 80) for i in range(200)]
