@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from starmart.llm import (
     outliers,
     pages,
     personal_data,
+    pieces,
     quality,
     scoring,
     secret_scan,
+    whitening,
 )
 from starmart.llm.spans import joined_spans, of_kinds
 from starmart.session import new_work_dir, table_path
@@ -108,3 +112,27 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
     """Language-model score of each document under the counts of all others."""
     return scoring.score_documents(_table(spark, root, "documents"))
+
+
+def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of each document, with checksums of their ids and of the text decoded from them.
+
+    The model is ``piece_bpe_32k.model`` in the folder ``tokenizers``, by default that of TOKENIZER_DIR.
+    """
+    model = pieces.read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    ids = F.col("ids")
+    encoded = _table(spark, root, "documents").select("doc_id", pieces.encode_text(F.col("text"), model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_ids(ids, model), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of each embedding on the four leading components, in standard deviations."""
+    vectors = _table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    whitened = whitening.whitened_vectors(vectors, components=4)
+    deviation = F.col("deviation").try_cast("bigint")
+    return whitened.withColumn("deviation", deviation).withColumnRenamed("id", "vec_id")
