@@ -34,6 +34,33 @@ LONGEST_KNOWN = 40
 codecs.register_error("each-byte", lambda error: ("\ufffd", error.start + 1))
 
 
+def _rules(model: bytes) -> bytes:
+    """Character rules of a model file: field 2 of its field 3, in protocol-buffer form."""
+
+    def number(at: int) -> tuple[int, int]:
+        value = shift = 0
+        while True:
+            value |= (message[at] & 127) << shift
+            at, shift = at + 1, shift + 7
+            if message[at - 1] < 128:
+                return value, at
+
+    message = model
+    for wanted in (3, 2):
+        at, found = 0, b""
+        while at < len(message):
+            key, at = number(at)
+            size = {1: 8, 5: 4}.get(key & 7, 0)
+            if key & 7 in (0, 2):
+                value, at = number(at)
+                size = value if key & 7 == 2 else 0
+            if key >> 3 == wanted:
+                found = message[at : at + size]
+            at += size
+        message = found
+    return message
+
+
 class _Fits(dict):
     """Whether token ``b`` follows token ``a`` in an encoding, by ``a * size + b``; START stands before a text."""
 
@@ -68,7 +95,7 @@ class _Words(dict):
         self.codec = codec
 
     def __missing__(self, part: str) -> bytes:
-        ids = array("i", self.codec.part_ids(part)).tobytes()
+        ids = array("i", self.codec.part_ids(part.replace(" ", SPACE))).tobytes()
         if len(part) <= LONGEST_KNOWN:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
@@ -99,9 +126,15 @@ class Codec:
         for token, piece in enumerate(self.pieces):
             self.automaton.add_word(piece, token)
         self.automaton.make_automaton()
-        # No token reaches over the start of a word, unless a piece of the model does.
+        # Texts are encoded in parts that no token reaches over: words, and the letters of a word before
+        # other characters. A model with pieces of several words gets whole texts.
         joined = any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.parts = re.compile(".+" if joined else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", re.DOTALL)
+        followed = {c for piece in pieces for c in re.findall(r"(?s)\w(?=\W)", piece)}
+        letters = rf"[^\W\d_{''.join(sorted(followed))}]"
+        words = rf"[ {SPACE}]*{letters}+(?!\w)|[ {SPACE}]+[^ {SPACE}]*|[^ {SPACE}]+"
+        self.parts = re.compile("(?s).+" if joined else words)
+        # Without rules for characters, a text only gets a space before it.
+        self.plain = not _rules(model) and processor.normalize("  a  ") == SPACE * 3 + "a" + SPACE * 2
         self.words = _Words(self)
         self.surfaces = [b"" if i in special else processor.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
         for byte, i in enumerate(self.byte_ids):
@@ -132,7 +165,8 @@ class Codec:
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of ``text``, none for None."""
-        parts = self.parts.findall(self.processor.normalize(text)) if text else []
+        normal = f" {text}" if self.plain else self.processor.normalize(text)
+        parts = self.parts.findall(normal) if text else []
         return np.frombuffer(b"".join(map(self.words.__getitem__, parts)), np.int32)
 
     def decode(self, ids: list[int] | None) -> str:
