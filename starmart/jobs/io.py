@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.jobs.common import clean_arrivals, clean_temperatures
-from starmart.plans import modeling
+from starmart.plans import deliveries, modeling
 from starmart.plans.warehouse import CALENDAR_PARTITIONS
 from starmart.schemas import (
     ARRIVALS,
@@ -24,6 +24,7 @@ from starmart.sources.files import (
     sink_parquet,
     sink_parquet_partitioned,
 )
+from starmart.sources.sas import scan_sas
 from starmart.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -96,3 +97,14 @@ def scan_demographics_semicolon(spark: SparkSession, path: str) -> DataFrame:
 def scan_country_codes_csv(spark: SparkSession, path: str) -> DataFrame:
     """Country code lookup from comma CSV; quoted labels keep their commas."""
     return scan_csv(spark, path, COUNTRY_CODES)
+
+
+def ingest_sas_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Arrival records from SAS data files (a file, folder or glob), the form in which they are delivered."""
+    return scan_sas(spark, path, ARRIVALS)
+
+
+def accept_sas_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Check the delivered SAS files, stage the records of the sound ones, and report totals per file and column."""
+    files = spark.read.parquet(table_path(root, "arrival_files"))
+    return deliveries.delivery_report(*deliveries.stage_deliveries(files, new_work_dir(spark, "deliveries")))
