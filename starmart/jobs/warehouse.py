@@ -17,7 +17,7 @@ from starmart.jobs.common import (
     raw,
     sas_date_sql,
 )
-from starmart.plans import modeling, publishing
+from starmart.plans import cleaning, history, modeling, publishing
 from starmart.plans import warehouse as wh
 from starmart.session import new_work_dir, table_path
 from starmart.sources.tables import read_raw
@@ -222,3 +222,26 @@ SELECT i94yr, i94mon, CAST(count(*) AS BIGINT) AS fact_rows,
        CAST(count(DISTINCT arrdate) AS BIGINT) AS dates
 FROM f GROUP BY 1, 2
 """
+
+
+def refresh_history(spark: SparkSession, root: str) -> DataFrame:
+    """Load every file month as a version of its own, then the first month again without outdated records.
+
+    Each load is first broken off after its facts are written, which no reader notices.
+    Returns rows, visa types and dates per version and month.
+    """
+    out = new_work_dir(spark, "history")
+    raw_tables = {name: read_raw(spark, root, name) for name in wh.INPUTS}
+    year, month = F.col("year"), F.col("month")
+    clean = cleaning.clean_arrivals(raw_tables["arrivals"])
+    clean = clean.withColumns({"year": truncate_to("i94yr", "int"), "month": truncate_to("i94mon", "int")})
+    clean.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(f"{out}/clean_arrivals")
+    clean = spark.read.parquet(f"{out}/clean_arrivals")
+    periods = clean.select(year, month).where("year IS NOT NULL AND month IS NOT NULL").distinct()
+    loads = [(tuple(period), clean) for period in periods.orderBy(year, month).collect()]
+    loads += [(period, cleaning.latest_arrival_versions(clean)) for period, _ in loads[:1]]
+    for period, arrivals in loads:
+        rows = arrivals.where((year == period[0]) & (month == period[1]))
+        history.write_facts(rows, out)
+        history.load_month(spark, rows, raw_tables, out, period)
+    return history.version_summary(spark, out)

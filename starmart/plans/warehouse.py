@@ -357,7 +357,7 @@ def _read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
 
 
-def _new_members(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+def new_members(candidates: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Members of ``candidates`` whose ``key`` is not yet in ``existing`` (NULL-safe)."""
     return candidates.join(
         existing.select(key), candidates[key].eqNullSafe(existing[key]), "left_anti"
@@ -375,7 +375,7 @@ def new_countries(
     not re-clean the whole temperature history.
     """
     codes = distinct_values(members, "i94res").withColumnRenamed("i94res", "country_code")
-    fresh = _new_members(codes, existing, "country_code")
+    fresh = new_members(codes, existing, "country_code")
     named = join_code_lookup(
         fresh, country_codes, "country_code", "code", "Name", "country_name"
     )
@@ -412,12 +412,12 @@ def load_month(
 
     path = table_location(root, "dim_visatypes")
     existing = _read_or_empty(spark, path, "dim_visatypes")
-    new = _new_members(modeling.dim_visatypes(members), existing, "visa_type")
+    new = new_members(modeling.dim_visatypes(members), existing, "visa_type")
     new.coalesce(1).write.mode("append").parquet(path)
 
     path = table_location(root, "dim_calendar")
     existing = _read_or_empty(spark, path, "dim_calendar")
-    new = _new_members(modeling.dim_calendar(members), existing, "arrdate")
+    new = new_members(modeling.dim_calendar(members), existing, "arrdate")
     new.coalesce(1).write.mode("append").partitionBy(*CALENDAR_PARTITIONS).parquet(path)
 
     path = table_location(root, "dim_countries")
