@@ -491,3 +491,24 @@ SELECT s.state_code, days.day,
 FROM states s CROSS JOIN days JOIN stays t ON t.state_code IS NOT DISTINCT FROM s.state_code
 GROUP BY 1, 2
 """
+
+
+def home_climate_at_arrival(spark: SparkSession, root: str) -> DataFrame:
+    """Each arrival with its home country's temperature in the season of travel, as known by then."""
+    return climate.home_climate(_fact(spark, root), raw(spark, root, "country_codes"), clean_temperatures(spark, root))
+
+
+HOME_CLIMATE_AT_ARRIVAL_SQL = f"""
+WITH {CLEAN_ARRIVALS_CTE}, {CLEAN_TEMPERATURES_CTE},
+t AS (SELECT {normalize_sql('Country')} AS home, CAST(date_trunc('month', dt) AS DATE) AS climate_month,
+             avg(AverageTemperature) AS home_temperature FROM clean_temps GROUP BY 1, 2),
+f AS (SELECT row_number() OVER () AS id, cicid, i94res, {sas_date_sql('arrdate')} AS arrival_date FROM clean),
+latest AS (SELECT f.id, max(t.climate_month) AS climate_month, any_value(t.home) AS home
+           FROM f JOIN country_codes k ON CAST(k.code AS DOUBLE) = f.i94res
+           JOIN t ON t.home = {normalize_sql('k.Name')} AND month(t.climate_month) = month(f.arrival_date)
+                 AND t.climate_month <= f.arrival_date
+           GROUP BY f.id)
+SELECT f.cicid, f.arrival_date, f.i94res AS country_code, l.climate_month, t.home_temperature
+FROM f LEFT JOIN latest l ON l.id = f.id
+LEFT JOIN t ON t.home = l.home AND t.climate_month = l.climate_month
+"""

@@ -348,14 +348,13 @@ def approx_stay_quantiles_by_visa(clean: DataFrame, accuracy: int = PERCENTILE_A
 def approx_top_ports(clean: DataFrame, share: float = 0.01) -> DataFrame:
     """Ports carrying at least ``share`` of all arrivals, with their counts.
 
-    Port counts come from one partially aggregated pass; the total is the sum
-    of those counts (NULL port included), computed over the small aggregate
-    as a scalar subquery, so no global window or second scan is needed.
+    Port counts come from one partially aggregated pass. The total is a window sum
+    over those counts (NULL port included), one row per listed port.
     """
     ports = clean.groupBy("i94port").agg(_count())
-    total = ports.agg(F.sum("arrivals")).scalar()
+    ports = ports.withColumn("total", F.sum("arrivals").over(Window.partitionBy()))
     return ports.where(
-        F.col("i94port").isNotNull() & (F.col("arrivals") >= total * F.lit(share))
+        F.col("i94port").isNotNull() & (F.col("arrivals") >= F.col("total") * F.lit(share))
     ).select("i94port", F.col("arrivals").cast("double").alias("approx_arrivals"))
 
 

@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import sas_date
+from starmart.session import new_work_dir
+from starmart.sources.files import sink_parquet
 
 
 def monthly_history(clean: DataFrame, keys: list[str]) -> DataFrame:
-    """Zero-filled monthly counts: keys, ``month`` (first day), ``arrivals``."""
+    """Zero-filled monthly counts: keys, ``month`` (first day), ``arrivals``.
+
+    The counts are stored, so that all later steps read them and not the arrivals.
+    """
     month = F.trunc(sas_date("arrdate"), "month")
     counts = (
         clean.where(month.isNotNull())
         .groupBy(*keys, month.alias("month"))
         .agg(F.count(F.lit(1)).alias("arrivals"))
     )
+    path = f"{new_work_dir(clean.sparkSession, 'forecast')}/counts"
+    sink_parquet(counts, path)
+    counts = clean.sparkSession.read.schema(counts.schema).parquet(path)
     last = counts.agg(F.max("month")).scalar()
     spans = counts.groupBy(*keys).agg(F.min("month").alias("first"))
     grid = spans.select(

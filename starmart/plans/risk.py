@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from starmart.session import new_work_dir
 from starmart.sources.files import read_parquet, sink_parquet
 
 CATEGORICAL = ("visatype", "i94port", "gender", "mode", "visa", "residence")
+NUMERIC = ("planned_stay", "age", "age_missing")
 
 
 def labelled_travellers(clean: DataFrame, as_of: _dt.date = _dt.date(2017, 6, 30)) -> DataFrame:
@@ -64,13 +64,32 @@ def risk_pipeline() -> Pipeline:
         handleInvalid="keep",
     )
     assembler = VectorAssembler(
-        inputCols=["planned_stay", "age", "age_missing", *[f"{c}_vec" for c in CATEGORICAL]],
+        inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]],
         outputCol="features",
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
+def risk_scores(travellers: DataFrame, model: PipelineModel) -> DataFrame:
+    """``travellers`` with the model's probability as ``risk_score``.
+
+    The fitted weights are read out and applied as plain columns and small lookups, so the
+    plan holds no model objects. Values unseen in training share the weight of unknown ones.
+    """
+    indexer, encoder, _, regression = model.stages
+    weights = iter(regression.coefficients.toArray().tolist())
+    score = F.lit(regression.intercept)
+    for name in NUMERIC:
+        score += F.col(name) * next(weights)
+    for name, labels, size in zip(CATEGORICAL, indexer.labelsArray, encoder.categorySizes):
+        own = [next(weights) for _ in range(size)]
+        known = travellers.sparkSession.createDataFrame(list(zip(labels, own)), f"{name} string, {name}_weight double")
+        travellers = travellers.join(known, name, "left")
+        score += F.coalesce(f"{name}_weight", F.lit(own[len(labels)]))
+    return travellers.withColumn("risk_score", 1 / (1 + F.exp(-score)))
+
+
 def train_and_score(travellers: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Fit on earlier arrivals; score every traveller, with the latest ``holdout`` share of dates held out.
 
@@ -85,12 +104,12 @@ def train_and_score(travellers: DataFrame, holdout: float = 0.2) -> DataFrame:
     cut = travellers.agg(F.percentile_approx(day, 1.0 - holdout, 10_000)).first()[0]
     held_out = F.lit(True) if cut is None else day >= cut
     model = risk_pipeline().fit(travellers.where(~held_out))
-    return model.transform(travellers).select(
+    return risk_scores(travellers, model).select(
         "cicid",
         "admnum",
         "arrival_date",
         "admitted_until",
         F.col("label").cast("int").alias("overstayed"),
         held_out.alias("held_out"),
-        vector_to_array("probability")[1].alias("risk_score"),
+        "risk_score",
     )

@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from starmart.jobs import models, reports
 from starmart.jobs.common import clean_arrivals
 from starmart.plans import analytics, forecast, risk
+from tests.conftest import assert_same_bag, rows_of
 from tests.rows import arrivals
 
 
@@ -116,3 +118,11 @@ def test_every_traveller_of_the_files_is_scored(spark, sf_tiny):
     sides = {r["held_out"]: r["n"] for r in scored.groupBy("held_out").agg(F.count("*").alias("n")).collect()}
     assert sides[False] > sides[True] > 0
     assert scored.where("risk_score between 0 and 1").count() == scored.count()
+
+
+def test_risk_scores_equal_the_fitted_model(spark, sf_tiny):
+    travellers = risk.labelled_travellers(clean_arrivals(spark, sf_tiny))
+    model = risk.risk_pipeline().fit(travellers.where("visatype <> 'B2' AND residence < '4'"))
+    columns = ["cicid", "admnum", "arrival_date"]
+    expected = model.transform(travellers).select(*columns, vector_to_array("probability")[1])
+    assert_same_bag(rows_of(risk.risk_scores(travellers, model).select(*columns, "risk_score")), rows_of(expected))

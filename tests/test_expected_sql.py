@@ -33,6 +33,7 @@ CASES = {
     "arrivals_by_port_label": (reports.arrivals_by_port_label, reports.ARRIVALS_BY_PORT_LABEL_SQL),
     "decode_travel_mode": (reports.decode_travel_mode, reports.DECODE_TRAVEL_MODE_SQL),
     "decode_state_address": (reports.decode_state_address, reports.DECODE_STATE_ADDRESS_SQL),
+    "home_climate_at_arrival": (reports.home_climate_at_arrival, reports.HOME_CLIMATE_AT_ARRIVAL_SQL),
     "country_mean_temperature": (reports.country_mean_temperature, reports.COUNTRY_MEAN_TEMPERATURE_SQL),
     "clean_arrivals": (preparation.clean_arrivals_job, preparation.CLEAN_ARRIVALS_SQL),
     "clean_arrivals_by_id": (preparation.clean_arrivals_by_id, preparation.CLEAN_ARRIVALS_BY_ID_SQL),
