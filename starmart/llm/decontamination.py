@@ -22,21 +22,22 @@ RADIUS = 12
 BITS = 64
 
 
-def _shingles(words: Column) -> Column:
-    """A number per run of SHINGLE_WORDS words: its hash, and its length in bytes as the low byte."""
+def _shingles(words: Column, weighed: bool = False) -> Column:
+    """Hash of each run of SHINGLE_WORDS words; ``weighed`` ones are structs with the bytes of the run."""
 
     def one(i: Column) -> Column:
         run = [F.get(words, i + k) for k in range(SHINGLE_WORDS)]
-        size = F.least(F.lit(255), sum((F.octet_length(w) for w in run[1:]), F.octet_length(run[0])))
-        return F.shiftleft(F.xxhash64(*run), 8).bitwiseOR(size.cast("bigint"))
+        size = sum((F.octet_length(w) for w in run[1:]), F.octet_length(run[0]))
+        return F.struct(F.xxhash64(*run).alias("hash"), size.alias("size")) if weighed else F.xxhash64(*run)
 
     some = F.transform(F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS), one)
-    return F.when(F.size(words) >= SHINGLE_WORDS, some).otherwise(F.array().cast("array<bigint>"))
+    none = F.array().cast("array<struct<hash:bigint,size:int>>" if weighed else "array<bigint>")
+    return F.when(F.size(words) >= SHINGLE_WORDS, some).otherwise(none)
 
 
 def _weight(shingles: Column) -> Column:
     """Bytes in the shingles: runs of long words tell more than runs of short ones."""
-    return F.aggregate(shingles, F.lit(0).cast("bigint"), lambda total, x: total + x.bitwiseAND(F.lit(255)))
+    return F.aggregate(shingles, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
 
 
 def _with_fingerprint(windows: DataFrame, key: list[str]) -> DataFrame:
@@ -85,32 +86,37 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     case over their whole texts. Similarity is shared over all shingles, weighted by their
     length, and at least SIMILARITY; the best window of a document is returned
     for each item. Items of fewer than SHINGLE_WORDS words say too little to be
-    recognised and are never found. NULL texts hold nothing.
+    recognised and are never found. NULL texts hold nothing. Rows that share a
+    ``doc_id`` are searched one by one and count as one document.
     """
     items = benchmark.select("item_id", word_array(F.lower("text")).alias("words")).filter(
         F.size("words") >= SHINGLE_WORDS
     )
-    items = stored(items.withColumn("shingles", _shingles(F.col("words"))), "items")
+    items = stored(items, "items")
     # Small for any benchmark that is small; Spark broadcasts it by its file size, or shuffles.
     places = stored(
-        items.select(F.size("words").alias("n_words"), F.posexplode("shingles").alias("offset", "shingle")),
+        items.select(F.size("words").alias("n_words"), F.posexplode(_shingles(F.col("words"))).alias("offset", "shingle")),
         "item-shingles",
     )
 
-    texts = docs.select("doc_id", word_array(F.lower("text")).alias("words")).filter(F.size("words") >= SHINGLE_WORDS)
-    hits = texts.select("doc_id", "words", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle")).join(
-        places, "shingle"
+    # Only numbers are looked up; the words of a document join its own windows once.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    words = word_array(F.lower("text"))
+    hits = (
+        texts.select("doc_id", "version", words.alias("words"))
+        .select("doc_id", "version", F.size("words").alias("size"), F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
+        .join(places, "shingle")
     )
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("words") - F.col("n_words")))
+    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("size") - F.col("n_words")))
+    spots = hits.groupBy("doc_id", "version").agg(F.collect_set(F.struct(start.alias("start_word"), "n_words")).alias("spots"))
     windows = stored(
-        hits.select("doc_id", start.alias("start_word"), "n_words", "words")
-        .select("doc_id", "start_word", "n_words", F.expr("slice(words, start_word + 1, n_words)").alias("words"))
-        .groupBy("doc_id", "start_word", "n_words")
-        .agg(F.any_value("words").alias("words")),
+        texts.join(spots, ["doc_id", "version"])
+        .select("doc_id", "version", words.alias("words"), F.explode("spots").alias("spot"))
+        .select("doc_id", "version", "spot.*", F.expr("slice(words, spot.start_word + 1, spot.n_words)").alias("words")),
         "windows",
     )
 
-    key = ["doc_id", "start_word", "n_words"]
+    key = ["doc_id", "version", "start_word", "n_words"]
     of_windows = _with_fingerprint(windows, key)
     of_items = _with_fingerprint(items, ["item_id"])
     near = (
@@ -125,8 +131,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     common, every = F.array_intersect("own", "shingles"), F.array_union("own", "shingles")
     return (
-        near.join(windows.select(*key, _shingles(F.col("words")).alias("own")), key)
-        .join(items.select("item_id", "shingles"), "item_id")
+        near.join(windows.select(*key, _shingles(F.col("words"), weighed=True).alias("own")), key)
+        .join(items.select("item_id", _shingles(F.col("words"), weighed=True).alias("shingles")), "item_id")
         .withColumn("similarity", _weight(common) / _weight(every))
         .filter(F.col("similarity") >= SIMILARITY)
         .groupBy("doc_id", "item_id")

@@ -10,8 +10,8 @@ the path are withheld at random, so that words and surroundings count too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
-from functools import cache
 from html import unescape
 from zlib import crc32
 
@@ -25,6 +25,8 @@ SAMPLE = 400
 SLOTS = 32  # inputs that path names share by hash, and as many for words
 INPUTS = 2 * SLOTS + 4
 HIDDEN = 16
+# Blocks of the pages that are read side by side, padding included.
+PADDED = 50_000
 
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
@@ -41,7 +43,7 @@ AROUND = frozenset(
     "consent cookie cookies newsletter notice popup promo related share sidebar social sponsored subscribe widget".split()
 )
 
-_TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)|[!?/][^>]*)>""")
+_TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)|[!?/][^<>]*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 # What can stand in a head: white space, comments, whole elements, and tags without content.
@@ -52,24 +54,49 @@ _IN_HEAD = re.compile(
 )
 
 
+@dataclass(eq=False, frozen=True)
+class Path:
+    """Names of one open element, linked to those above it, so that deep pages share them."""
+
+    names: tuple[str, ...] = ()
+    above: Path | None = None
+    depth: int = 0
+    article: bool = False
+    around: bool = False
+    slots: int = 0
+
+    def within(self, names: tuple[str, ...]) -> Path:
+        """The path of an element with these names inside this one."""
+        return Path(
+            names,
+            self,
+            self.depth + len(names),
+            self.article or not ARTICLE.isdisjoint(names),
+            self.around or not AROUND.isdisjoint(names),
+            self.slots | _path_slots(names),
+        )
+
+
 @dataclass
 class Block:
-    """Text of one leaf block, its path's names from the root, and its characters inside links."""
+    """Text of one leaf block, its path, and its characters inside links."""
 
     text: str
-    path: tuple[str, ...]
+    path: Path
     linked: int
 
 
-def _skipped(html: str, at: int, name: str) -> int:
+def _skipped(html: str, at: int, name: str, endless: set[str]) -> int:
     """Where the element ``name`` opened before ``at`` ends.
 
     A head without an end tag ends before the first text or tag that cannot stand in
     one. Other elements that never close hide nothing, unless they hold raw text.
+    ``endless`` collects the names that have no further end tag.
     """
-    end = re.compile(f"</{name}\\s*>", re.IGNORECASE).search(html, at)
+    end = None if name in endless else re.compile(f"</{name}\\s*>", re.IGNORECASE).search(html, at)
     if end:
         return end.end()
+    endless.add(name)
     if name == "head":
         while part := _IN_HEAD.match(html, at):
             at = part.end()
@@ -81,7 +108,9 @@ def leaf_blocks(html: str | None) -> list[Block]:
     """Blocks with text, in page order; character references decoded, white space turned into one space."""
     html = html or ""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[tuple[str, Path]] = []
+    opened: Counter[str] = Counter()
+    endless: set[str] = set()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -89,7 +118,7 @@ def leaf_blocks(html: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple(name for _, names in stack for name in names), min(linked, len(text))))
+            blocks.append(Block(text, stack[-1][1] if stack else TOP, min(linked, len(text))))
         parts.clear()
         linked = 0
 
@@ -116,36 +145,60 @@ def leaf_blocks(html: str | None) -> list[Block]:
             continue
         close_block()
         if tag[1]:
-            if any(name == opened for opened, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            while opened[name]:
+                closed = stack.pop()[0]
+                opened[closed] -= 1
+                if closed == name:
+                    break
         elif name in HIDDEN_TEXT:
-            at = _skipped(html, at, name)
+            at = _skipped(html, at, name, endless)
         elif name not in VOID and not tag[3].endswith("/"):
             # An open paragraph ends where the next block begins, a list item where the next one does.
             if stack and stack[-1][0] in ({"p", name} if name in ("li", "dt", "dd", "tr", "td", "th", "option") else {"p"}):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             own = [w for value in _NAMES.findall(tag[3]) for w in _WORD.findall(value.lower())]
-            stack.append((name, (name, *own)))
+            stack.append((name, (stack[-1][1] if stack else TOP).within((name, *own))))
+            opened[name] += 1
     close_block()
     return blocks
 
 
-def declared(path: tuple[str, ...]) -> bool:
+def declared(path: Path) -> bool:
     """Whether the markup says that a block belongs to the article."""
-    return not ARTICLE.isdisjoint(path) and AROUND.isdisjoint(path)
+    return path.article and not path.around
+
+
+def _path_slots(names: tuple[str, ...]) -> int:
+    """Slots of the names as bits."""
+    slots = 0
+    for name in names:
+        slots |= 1 << crc32(name.encode("utf-8", "surrogatepass")) % SLOTS
+    return slots
 
 
-@cache
-def _path_slot(name: str) -> int:
-    return crc32(name.encode("utf-8", "surrogatepass")) % SLOTS
+TOP = Path()
+
+
+def _paths(blocks: list[Block]) -> list[Path]:
+    """Every path of a page's blocks, each after those above it."""
+    found: dict[Path, None] = {}
+    for block in blocks:
+        path, chain = block.path, []
+        while path is not None and path not in found:
+            chain.append(path)
+            path = path.above
+        found.update(dict.fromkeys(reversed(chain)))
+    return list(found)
 
 
 def _path_vectors(blocks: list[Block], withheld: frozenset[str] = frozenset()) -> np.ndarray:
-    out = np.zeros((len(blocks), SLOTS), np.float32)
-    for row, block in zip(out, blocks):
-        row[[_path_slot(name) for name in block.path if name not in withheld]] = 1
-    return out
+    slots = np.array([block.path.slots for block in blocks], np.int64)
+    if withheld:
+        left: dict[Path | None, int] = {None: 0}
+        for path in _paths(blocks):
+            left[path] = left[path.above] | _path_slots(tuple(name for name in path.names if name not in withheld))
+        slots = np.array([left[block.path] for block in blocks], np.int64)
+    return (slots[:, None] >> np.arange(SLOTS) & 1).astype(np.float32)
 
 
 def block_vectors(blocks: list[Block]) -> np.ndarray:
@@ -154,7 +207,7 @@ def block_vectors(blocks: list[Block]) -> np.ndarray:
     n, size = np.array([len(w) for w in words]), np.array([len(block.text) for block in blocks])
     slots = np.fromiter((crc32(word) for line in words for word in line), np.int64, n.sum()) % SLOTS
     cells = np.bincount(np.repeat(np.arange(len(blocks)), n) * SLOTS + slots, minlength=len(blocks) * SLOTS)
-    linked, depth = np.array([block.linked for block in blocks]), np.array([len(block.path) for block in blocks])
+    linked, depth = np.array([block.linked for block in blocks]), np.array([block.path.depth for block in blocks])
     measures = np.stack([np.log1p(size) / 8, linked / size, np.log1p(n) / 6, depth / 10], axis=1)
     shares = cells.reshape(-1, SLOTS) / np.maximum(n, 1)[:, None]
     return np.concatenate([_path_vectors(blocks), shares, measures], axis=1).astype(np.float32)
@@ -218,11 +271,22 @@ class Labeller:
         return states @ wo + bo[0], states
 
     def main_text(self, pages: list[str | None]) -> list[str]:
-        """Main text of each page: its blocks joined by an empty line."""
+        """Main text of each page: its blocks joined by an empty line.
+
+        Without weights, all blocks that the markup does not place around an article are main text.
+        """
         parsed = [leaf_blocks(html) for html in pages]
         out = [""] * len(pages)
         order = sorted((i for i, blocks in enumerate(parsed) if blocks), key=lambda i: len(parsed[i]))
-        for group in (order[k : k + 128] for k in range(0, len(order), 128)):  # alike in length, so little is padded
+        if not self.weights:
+            for i in order:
+                out[i] = "\n\n".join(block.text for block in parsed[i] if not block.path.around)
+            return out
+        while order:
+            # Pages alike in length go together, so little is padded; long ones go alone.
+            longest = len(parsed[order[-1]])
+            size = max(1, min(128, PADDED // longest))
+            order, group = order[:-size], order[-size:]
             x, mask = _stacked([block_vectors(parsed[i]) for i in group])
             chosen = self.logits(x, mask)[0] > 0
             for k, i in enumerate(group):
@@ -240,9 +304,11 @@ def _stacked(vectors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_labeller(pages: list[str | None], *, epochs: int = 12, rate: float = 0.01, seed: int = 0) -> Labeller:
-    """A labeller trained on the pages whose markup declares an article."""
+    """A labeller trained on the pages whose markup declares an article; without any, one without weights."""
     rng = np.random.default_rng(seed)
     parsed = [blocks for blocks in map(leaf_blocks, pages) if any(declared(b.path) for b in blocks)]
+    if not parsed:
+        return Labeller(())
     wide = INPUTS + HIDDEN
     weights = [rng.normal(0, wide**-0.5, (wide, 4 * HIDDEN)), np.zeros(4 * HIDDEN)]
     weights += [rng.normal(0, wide**-0.5, (wide, 4 * HIDDEN)), np.zeros(4 * HIDDEN)]
@@ -250,11 +316,11 @@ def fit_labeller(pages: list[str | None], *, epochs: int = 12, rate: float = 0.0
     weights = [w.astype(np.float32) for w in weights]
     first, second, turn = [0 * w for w in weights], [0 * w for w in weights], 0
     full = [block_vectors(blocks) for blocks in parsed]
-    for _ in range(epochs if parsed else 0):
+    for _ in range(epochs):
         for rows in np.array_split(rng.permutation(len(parsed)), max(1, len(parsed) // 25)):
             vectors = []
             for k in rows:
-                names = sorted({name for block in parsed[k] for name in block.path})
+                names = sorted({name for path in _paths(parsed[k]) for name in path.names})
                 hidden = frozenset(name for name in names if rng.random() < 0.15)
                 vectors.append(np.concatenate([_path_vectors(parsed[k], hidden), full[k][:, SLOTS:]], axis=1))
             x, mask = _stacked(vectors)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -284,3 +285,32 @@ def test_rare_words_do_not_predict_each_other(spark):
     texts = [*[" ".join(prose(rng, 100)) for _ in range(40)], *junk]
     rows = scoring.score_documents(documents(spark, texts)).orderBy("doc_id").collect()
     assert max(r.log_probability for r in rows[40:]) < min(r.log_probability for r in rows[:40])
+
+
+@pytest.mark.parametrize("part", ["<a ", "<svg>x", "<div class=a>x", '<a "', "<a '<b \"", "<div>x</p>"])
+def test_broken_pages_take_time_in_proportion_to_their_length(part):
+    def seconds(n):
+        start = time.perf_counter()
+        pages.leaf_blocks(part * n)
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * max(seconds(10_000), 0.01)
+
+
+def test_without_declared_articles_everything_but_surroundings_is_main_text(spark):
+    rows = spark.createDataFrame([(1, "<nav>Menu</nav><p>First</p><p>Second</p>"), (2, None)], "page_id int, html string")
+    for sample in (rows, rows.limit(0)):
+        texts = rows.select(pages.extract_main_text(F.col("html"), pages.learn_labeller(sample)).alias("text"))
+        assert [row.text for row in texts.collect()] == ["First\n\nSecond", ""]
+
+
+def test_rows_that_share_an_id_are_searched_one_by_one(spark):
+    rng = random.Random(11)
+    item, other = (" ".join(prose(rng, 30)) for _ in range(2))
+    docs = spark.createDataFrame([(1, f"{other} tail"), (1, f"intro {item}"), (2, "x " * 60), (3, None)], "doc_id int, text string")
+    items = spark.createDataFrame([(7, item), (8, "one two")], "item_id int, text string")
+    found = decontamination.find_benchmark_passages(docs, items).collect()
+    assert [(row.doc_id, row.item_id, row.similarity, row.start_word) for row in found] == [(1, 7, 1.0, 1)]
+    assert decontamination.find_benchmark_passages(docs, items.limit(0)).isEmpty()
+    assert decontamination.find_benchmark_passages(docs.limit(0), items).isEmpty()
