@@ -14,10 +14,11 @@ from starmart.session import new_work_dir
 def _summaries(spark: SparkSession, root: str, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Summaries of all file months, each made from its own records. Exact repeats share their month."""
     arrivals, out = raw(spark, root, "arrivals"), new_work_dir(spark, "monthly")
+    monthly.split_by_month(arrivals, f"{out}/delivered")
     for month in monthly.file_months(arrivals):
-        clean = cleaning.clean_arrivals(monthly.of_month(arrivals, month))
-        monthly.store_summary(summarize(clean), out, month)
-    return monthly.read_summaries(spark, out)
+        clean = cleaning.clean_arrivals(monthly.read_month(spark, f"{out}/delivered", month))
+        monthly.store_summary(summarize(clean), f"{out}/summaries", month)
+    return monthly.read_summaries(spark, f"{out}/summaries")
 
 
 def year_to_date_by_origin(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.casting import truncate_to
 from starmart.plans.analytics import DISTINCT_LG_K, stay_days
+from starmart.schemas import ARRIVALS
 from starmart.sources.files import sink_parquet
 
 MONTH = ["i94yr", "i94mon"]
@@ -24,8 +25,15 @@ def file_months(arrivals: DataFrame) -> list[tuple[int, int]]:
     return [tuple(row) for row in months.orderBy(*MONTH).collect()]
 
 
-def of_month(arrivals: DataFrame, month: tuple[int, int]) -> DataFrame:
-    return arrivals.where((F.col("i94yr") == month[0]) & (F.col("i94mon") == month[1]))
+def split_by_month(arrivals: DataFrame, root: str) -> None:
+    """Store arrivals that came in one table as one folder per file month."""
+    months = arrivals.withColumns({"year": truncate_to("i94yr", "int"), "month": truncate_to("i94mon", "int")})
+    months.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(root)
+
+
+def read_month(spark: SparkSession, root: str, month: tuple[int, int]) -> DataFrame:
+    """The arrivals of one file month; no other month is read."""
+    return spark.read.schema(ARRIVALS).parquet(f"{root}/year={month[0]}/month={month[1]}")
 
 
 def store_summary(summary: DataFrame, root: str, month: tuple[int, int]) -> None:
