@@ -17,14 +17,18 @@ from starmart.llm.personal_data import mask_personal_data
 from starmart.llm.storage import stored
 from starmart.session import table_path
 
+# A text whose language leads all others by this much in score is not in the language it is labelled with.
+CLEAR_LEAD = 0.15
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without any letter, whose language nothing can tell; fill in missing languages."""
+    """Drop documents without any letter, whose language nothing can tell; fill in missing languages and mend wrong ones."""
     language = identify_language(F.col("text"), learn_profiles(docs))
     found = docs.select(F.struct(*docs.columns).alias("doc"), language.alias("found"))
     # Without a single labelled document there is no language to give; letters still tell text from noise.
     known = found.filter((F.col("found.lang") != UNDETERMINED) | F.col("doc.text").rlike(r"\p{L}"))
-    lang = F.coalesce("doc.lang", F.nullif("found.lang", F.lit(UNDETERMINED)))
+    clear = F.when(F.col("found.lead") >= CLEAR_LEAD, F.col("found.lang"))
+    lang = F.coalesce(clear, "doc.lang", F.nullif("found.lang", F.lit(UNDETERMINED)))
     return known.select(F.col("doc").withField("lang", lang).alias("doc")).select("doc.*")
 
 

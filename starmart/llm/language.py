@@ -76,15 +76,20 @@ class Profiles:
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """Closest language and a score: 1 for a text ranked like the profile, 0 for nothing in common."""
+        return self.identify_with_lead(text)[:2]
+
+    def identify_with_lead(self, text: str | None) -> tuple[str, float, float]:
+        """Closest language, its score, and how far that is above the next language's score."""
         own = ranking(text, self.size)
         if not len(own) or not self.languages:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, 0.0
         at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
         ranks = np.where((self.known[at] == own)[:, None], self.ranks[at], self.size)
         places = np.arange(len(own))[:, None]
         distance = np.where(ranks < self.size, np.abs(ranks - places), self.size).sum(axis=0)
-        best = int(distance.argmin())
-        return self.languages[best], 1.0 - float(distance[best]) / (self.size * len(own))
+        best, most = int(distance.argmin()), self.size * len(own)
+        next_best = np.delete(distance, best).min(initial=most)
+        return self.languages[best], 1.0 - float(distance[best]) / most, float(next_best - distance[best]) / most
 
 
 def _count_sequences(batches):
@@ -123,14 +128,14 @@ def learn_profiles(
 
 
 def identify_language(text: Column, profiles: Profiles) -> Column:
-    """``struct<lang, score>`` for each text; lang ``und``, score 0 where it is NULL or has no letter."""
+    """``struct<lang, score, lead>`` for each text; lang ``und``, the others 0 where it is NULL or has no letter."""
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, lead double")
     def identify(texts: pa.Array) -> pa.Array:
-        found = [profiles.identify(text.as_py()) for text in texts]
+        found = [profiles.identify_with_lead(text.as_py()) for text in texts]
         return pa.StructArray.from_arrays(
-            [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
-            ["lang", "score"],
+            [pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.float64()))],
+            ["lang", "score", "lead"],
         )
 
     return identify.asNondeterministic()(text)

@@ -24,3 +24,15 @@ def test_stages_keep_clean_documents_and_columns(spark):
         kept = stage(spark, kept, root)
         assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == ids, name
     assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} <= expected[-1]
+
+
+def test_wrong_and_missing_languages_are_mended(spark):
+    """Two made-up languages with letters of their own; one text holds both in equal parts."""
+    rng = random.Random(1)
+    word = {"aa": lambda: "".join(rng.choices("abcdefg", k=5)), "bb": lambda: "".join(rng.choices("nopqrst", k=5))}
+    text = lambda *langs: " ".join(word[lang]() for lang in langs for _ in range(60))
+    rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 10)]
+    rows += [(100, text("aa"), "bb"), (101, text("bb"), None), (102, text("aa", "bb"), "bb"), (103, text("aa", "bb"), "aa"), (104, "1 2", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = {row.doc_id: row.lang for row in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert found == {**{i: lang for i, _, lang in rows[:20]}, 100: "aa", 101: "bb", 102: "bb", 103: "aa"}
