@@ -16,7 +16,7 @@ from starmart.jobs.common import (
     raw,
     sas_date_sql,
 )
-from starmart.plans import analytics, climate, demographics, modeling
+from starmart.plans import analytics, climate, demographics, modeling, release
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
@@ -512,3 +512,33 @@ SELECT f.cicid, f.arrival_date, f.i94res AS country_code, l.climate_month, t.hom
 FROM f LEFT JOIN latest l ON l.id = f.id
 LEFT JOIN t ON t.home = l.home AND t.climate_month = l.climate_month
 """
+
+
+# --------------------------------------------------------- public release
+
+
+def public_arrival_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals per residence country and state for public release; small counts are hidden."""
+    return release.public_arrival_counts(clean_arrivals(spark, root))
+
+
+PUBLIC_ARRIVAL_COUNTS_SQL = f"""
+WITH {CLEAN_ARRIVALS_CTE},
+states AS (
+    SELECT CASE WHEN NOT isnan(i94res) THEN i94res END AS country_code, i94addr AS state_code, count(*) AS n
+    FROM clean GROUP BY 1, 2),
+totals AS (
+    SELECT country_code, sum(n) AS n, coalesce(sum(n) FILTER (WHERE n < 10), 0) AS kept_back FROM states GROUP BY 1),
+first_shown AS (
+    SELECT DISTINCT ON (country_code) country_code, state_code, true AS first FROM states WHERE n >= 10
+    ORDER BY country_code, n, state_code NULLS LAST),
+judged AS (
+    SELECT s.country_code, s.state_code, false AS is_total, s.n,
+           s.n < 10 OR (t.n >= 10 AND t.kept_back BETWEEN 1 AND 9 AND coalesce(f.first, false)) AS hidden
+    FROM states s
+    JOIN totals t ON t.country_code IS NOT DISTINCT FROM s.country_code
+    LEFT JOIN first_shown f ON f.country_code IS NOT DISTINCT FROM s.country_code
+        AND f.state_code IS NOT DISTINCT FROM s.state_code
+    UNION ALL SELECT country_code, NULL, true, n, n < 10 FROM totals)
+SELECT country_code, state_code, is_total, CAST(CASE WHEN NOT hidden THEN n END AS BIGINT) AS arrivals, hidden FROM judged
+"""

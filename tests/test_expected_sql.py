@@ -34,6 +34,7 @@ CASES = {
     "decode_travel_mode": (reports.decode_travel_mode, reports.DECODE_TRAVEL_MODE_SQL),
     "decode_state_address": (reports.decode_state_address, reports.DECODE_STATE_ADDRESS_SQL),
     "home_climate_at_arrival": (reports.home_climate_at_arrival, reports.HOME_CLIMATE_AT_ARRIVAL_SQL),
+    "public_arrival_counts": (reports.public_arrival_counts, reports.PUBLIC_ARRIVAL_COUNTS_SQL),
     "country_mean_temperature": (reports.country_mean_temperature, reports.COUNTRY_MEAN_TEMPERATURE_SQL),
     "clean_arrivals": (preparation.clean_arrivals_job, preparation.CLEAN_ARRIVALS_SQL),
     "clean_arrivals_by_id": (preparation.clean_arrivals_by_id, preparation.CLEAN_ARRIVALS_BY_ID_SQL),
