@@ -9,8 +9,8 @@ Each micro-batch is handled by ``foreachBatch``:
    their file month, so the anti-join reads only those months of the
    ``_seen`` store (partition pruning), never the whole history;
 3. write the new rows under ``batch_id=N`` partitions: first the ``_seen``
-   store, then new visa-type members, then the fact (or the batch's
-   partial counts).
+   store, then, read back from there, new visa-type members and the fact
+   (or the batch's partial counts).
 
 Every write of batch N replaces the ``batch_id=N`` partitions it owns
 (dynamic partition overwrite), and the anti-join only looks at batches
@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import sas_date
@@ -41,6 +42,7 @@ from starmart.schemas import (
 
 CLEAN_COLUMNS = column_names(CLEAN_ARRIVALS)
 FACT_COLUMNS = column_names(FACT_IMMIGRATION)
+SEEN = T.StructType([*CLEAN_ARRIVALS.fields, T.StructField("file_month", T.IntegerType()), T.StructField("batch_id", T.LongType())])
 
 
 def file_month(df: DataFrame):
@@ -81,23 +83,23 @@ class ArrivalBatchLoader:
         cleaned = clean_arrivals(batch).withColumn("file_month", file_month(batch))
         if not table_exists(spark, self.seen_path):
             return cleaned
-        months = [r[0] for r in cleaned.select("file_month").distinct().collect()]
-        seen = (
-            spark.read.parquet(self.seen_path)
-            .where(F.col("file_month").isin(months) & (F.col("batch_id") < batch_id))
-            .select(*CLEAN_COLUMNS, "file_month")
-        )
+        # The batch has the months of its cleaned rows, and needs no cleaning to list them.
+        months = [r[0] for r in batch.select(file_month(batch)).distinct().collect()]
+        seen = self._seen(spark).where(F.col("file_month").isin(months) & (F.col("batch_id") < batch_id))
+        if seen.isEmpty():
+            return cleaned
         cond = _null_safe_match(cleaned, seen, ["file_month", *CLEAN_COLUMNS])
         return cleaned.join(seen, cond, "left_anti")
 
+    def _seen(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(SEEN).parquet(self.seen_path)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = self.new_rows(batch, batch_id).withColumn("batch_id", F.lit(batch_id))
-        # Materialize the batch's new rows once in the shared checkpoint folder:
-        # they feed up to three writes, and the lineage back to the source
-        # files is cut, so a lost executor does not replay the anti-join.
-        fresh = fresh.checkpoint(eager=True)
         _overwrite_partitions(fresh, self.seen_path, ["file_month", "batch_id"])
+        # The stored rows feed the other writes, which read only the columns they need.
+        fresh = self._seen(spark).where(F.col("batch_id") == batch_id)
         if self.mode == "fact":
             self._append_visa_types(spark, fresh)
             fact = modeling.fact_immigration(fresh).withColumn("batch_id", F.lit(batch_id))

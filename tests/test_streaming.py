@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from starmart.plans import cleaning, modeling
-from starmart.session import new_work_dir
+from starmart.session import local_path, new_work_dir
 from starmart.streaming.arrivals import (
     ArrivalBatchLoader,
     read_port_counts,
@@ -67,3 +68,16 @@ def test_file_stream_restart_picks_up_new_files(spark):
     fact = read_streamed_fact(spark, f"{work}/out")
     assert fact.count() == 4
     assert fact.where(F.col("i94yr").isNull()).count() == 1
+
+
+def test_a_batch_is_stored_once_and_may_bring_nothing(spark):
+    target = new_work_dir(spark, "test_stream_once")
+    first, second = _batches(spark)
+    copies = Path(local_path(spark.sparkContext.getCheckpointDir()))
+    before = set(copies.glob("rdd-*"))
+    loader = ArrivalBatchLoader(target)
+    loader(arrivals(spark, empty=2), 0)
+    for number, batch in enumerate((first, second, first), 1):
+        loader(batch, number)
+    assert set(copies.glob("rdd-*")) == before
+    assert read_streamed_fact(spark, target).count() == 4
