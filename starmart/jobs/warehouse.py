@@ -3,7 +3,7 @@ star query and CSV export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.casting import truncate_to
@@ -20,6 +20,7 @@ from starmart.jobs.common import (
 from starmart.plans import cleaning, history, modeling, publishing
 from starmart.plans import warehouse as wh
 from starmart.session import new_work_dir, table_path
+from starmart.sources.files import read_parquet, sink_parquet
 from starmart.sources.tables import read_raw
 
 
@@ -224,6 +225,20 @@ FROM f GROUP BY 1, 2
 """
 
 
+def _latest_of_month(spark: SparkSession, clean: DataFrame, in_month: Column, root: str) -> DataFrame:
+    """The rows of one month that are the latest version of their record, stored under ``root``.
+
+    From the other months, only records that the month has too are compared. Their ids are
+    stored first, so that Spark knows how few they are when it plans the comparison.
+    """
+    rows, others = clean.where(in_month), clean.where(~in_month)
+    sink_parquet(rows.select("cicid").join(others.select("cicid"), "cicid", "left_semi").distinct(), f"{root}/shared_ids")
+    rivals = others.join(read_parquet(spark, f"{root}/shared_ids"), "cicid", "left_semi")
+    latest = cleaning.latest_arrival_versions(rows.unionByName(rivals))
+    sink_parquet(latest.where(in_month), f"{root}/latest_of_month")
+    return read_parquet(spark, f"{root}/latest_of_month")
+
+
 def refresh_history(spark: SparkSession, root: str) -> DataFrame:
     """Load every file month as a version of its own, then the first month again without outdated records.
 
@@ -235,13 +250,15 @@ def refresh_history(spark: SparkSession, root: str) -> DataFrame:
     year, month = F.col("year"), F.col("month")
     clean = cleaning.clean_arrivals(raw_tables["arrivals"])
     clean = clean.withColumns({"year": truncate_to("i94yr", "int"), "month": truncate_to("i94mon", "int")})
-    clean.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(f"{out}/clean_arrivals")
+    clean.write.partitionBy("year", "month").parquet(f"{out}/clean_arrivals")
     clean = spark.read.parquet(f"{out}/clean_arrivals")
     periods = clean.select(year, month).where("year IS NOT NULL AND month IS NOT NULL").distinct()
-    loads = [(tuple(period), clean) for period in periods.orderBy(year, month).collect()]
-    loads += [(period, cleaning.latest_arrival_versions(clean)) for period, _ in loads[:1]]
-    for period, arrivals in loads:
-        rows = arrivals.where((year == period[0]) & (month == period[1]))
+    loads = [(tuple(p), clean.where((year == p[0]) & (month == p[1]))) for p in periods.orderBy(year, month).collect()]
+    if loads:
+        period = loads[0][0]
+        in_month = F.coalesce((year == period[0]) & (month == period[1]), F.lit(False))
+        loads.append((period, _latest_of_month(spark, clean, in_month, out)))
+    for period, rows in loads:
         history.write_facts(rows, out)
         history.load_month(spark, rows, raw_tables, out, period)
     return history.version_summary(spark, out)

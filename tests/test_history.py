@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.jobs.warehouse import refresh_history
+from starmart.jobs.warehouse import _latest_of_month, refresh_history
 from starmart.plans import history, modeling
 from starmart.plans.cleaning import clean_arrivals, latest_arrival_versions
 from starmart.session import new_work_dir
@@ -82,3 +83,18 @@ def test_history_of_all_months(spark, odd_dir):
     expected |= {(len(months) + 1, *m): loaded[m] for m in months}
     expected[(len(months) + 1, *months[0])] = corrected[months[0]]
     assert {tuple(row)[:3]: tuple(row)[3:] for row in refresh_history(spark, odd_dir).collect()} == expected
+
+
+def test_latest_of_a_month_knows_versions_in_other_months(spark):
+    clean = clean_arrivals(made.arrivals(
+        spark,
+        {"cicid": 1.0, "i94mon": 1.0}, {"cicid": 1.0, "i94mon": 2.0, "dtadfile": "20170101"},
+        {"cicid": 2.0, "i94mon": 1.0}, {"cicid": 2.0, "i94mon": None, "dtadfile": "20170101"},
+        {"cicid": 3.0, "i94mon": 1.0}, {"cicid": 3.0, "i94mon": 2.0, "dtadfile": None},
+        {"cicid": 4.0, "i94mon": 1.0}, {"cicid": 4.0, "i94mon": 1.0, "airline": "ZZ"},
+        {"cicid": 5.0, "i94mon": 2.0}, {"cicid": None, "i94mon": 1.0},
+    ))
+    in_month = F.coalesce(F.col("i94mon") == 1, F.lit(False))
+    got = _latest_of_month(spark, clean, in_month, new_work_dir(spark, "history-test"))
+    assert_same_bag(rows_of(got), rows_of(latest_arrival_versions(clean).where(in_month)))
+    assert {row.cicid for row in got.collect()} == {3.0, 4.0}
