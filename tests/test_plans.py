@@ -45,3 +45,9 @@ def test_dimensions_read_one_column_for_their_members(spark, sf_small):
     for job, column in ((warehouse.dim_visatypes, "visatype"), (warehouse.dim_calendar, "arrdate"), (warehouse.dim_countries, "i94res")):
         scans = [line for line in plan_text(job(spark, sf_small)).splitlines() if line.startswith("ReadSchema")]
         assert any(line.split("struct<")[1].split(":")[0] == column and "," not in line for line in scans), scans
+
+
+def test_home_climate_cleans_the_arrivals_once(spark, sf_tiny):
+    # The raw arrivals are read while the job stores the cleaned ones; its result starts from those.
+    found = reports.home_climate_at_arrival(spark, sf_tiny)
+    assert found.inputFiles() and not any("/arrivals.parquet" in name for name in found.inputFiles())
