@@ -45,6 +45,7 @@ from starmart.schemas import (
 from starmart.session import new_work_dir
 from starmart.sources.catalog import register_views
 from starmart.sources.files import (
+    open_files_per_task,
     read_parquet,
     sink_csv,
     sink_parquet,
@@ -58,6 +59,8 @@ INPUTS = ("arrivals", "city_temperatures", "city_demographics", "country_codes")
 TABLES = tuple(WAREHOUSE_SCHEMAS)
 DIMENSIONS = tuple(name for name in TABLES if name.startswith("dim_"))
 FACT_PARTITIONS = ("i94yr", "i94mon")
+# Months that a task writes side by side; should it meet more, it sorts the rest of its rows by month.
+FACT_OPEN_FILES = 32
 CALENDAR_PARTITIONS = ("arrival_year", "arrival_month", "arrival_week")
 CONTRACTS = {name: column_names(schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
 
@@ -144,15 +147,15 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> None:
     sink_parquet_partitioned(
         tables["dim_calendar"], table_location(root, "dim_calendar"), CALENDAR_PARTITIONS
     )
-    # Rebalancing gathers each month in a few tasks and splits a month too large for one.
-    (
-        tables["fact_immigration"]
-        .hint("rebalance", *FACT_PARTITIONS)
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 5_000_000)
-        .partitionBy(*FACT_PARTITIONS)
-        .parquet(table_location(root, "fact_immigration"))
-    )
+    # Each task adds its rows to the months as they come: the largest table is neither shuffled nor sorted for that.
+    facts = tables["fact_immigration"]
+    with open_files_per_task(facts.sparkSession, FACT_OPEN_FILES):
+        (
+            facts.write.mode("overwrite")
+            .option("maxRecordsPerFile", 5_000_000)
+            .partitionBy(*FACT_PARTITIONS)
+            .parquet(table_location(root, "fact_immigration"))
+        )
 
 
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -306,9 +309,13 @@ LEFT JOIN country_dim k ON f.country_residence_code = k.country_code
 
 
 def export_csv(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Write each table as CSV with a header row, NULL as an empty field."""
+    """Write each table as CSV with a header row, NULL as an empty field.
+
+    The files are compressed (``.csv.gz``), as text takes several times the room of the
+    stored tables. Readers of CSV unpack them on their own.
+    """
     for name, df in tables.items():
-        sink_csv(df, table_location(root, name))
+        sink_csv(df, table_location(root, name), compression="gzip")
 
 
 def reload_csv(spark: SparkSession, root: str, names: Iterable[str] = TABLES) -> dict[str, DataFrame]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -55,7 +56,7 @@ def scan_delimited(
     return scan_csv(spark, path, schema=schema, sep=sep, **options)
 
 
-def sink_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def sink_csv(df: DataFrame, path: str, sep: str = ",", compression: str = "none") -> None:
     """Write CSV with a header row, NULL as an empty field, replacing earlier output.
 
     Non-NULL empty strings are written quoted, so they stay distinct from NULL;
@@ -66,6 +67,7 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("header", True)
         .option("sep", sep)
         .option("encoding", "UTF-8")
+        .option("compression", compression)
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
@@ -91,6 +93,18 @@ def sink_parquet_partitioned(df: DataFrame, path: str, partition_by: Sequence[st
     df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
+@contextmanager
+def open_files_per_task(spark: SparkSession, files: int) -> Iterator[None]:
+    """Tasks that write partitioned tables inside keep up to ``files`` files open, instead of sorting their rows first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet table; with ``schema`` the columns are read by name in that order."""
     df = spark.read.parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 
 import pytest
@@ -13,9 +14,9 @@ from starmart.jobs.common import clean_arrivals, clean_demographics, clean_tempe
 from starmart.operators.quality import QUALITY_REPORT, QualityCheckFailed, require_passed
 from starmart.plans import cleaning, modeling
 from starmart.plans import warehouse as wh
-from starmart.schemas import DEMOGRAPHICS_FILE_HEADERS
+from starmart.schemas import DEMOGRAPHICS_FILE_HEADERS, WAREHOUSE_SCHEMAS
 from starmart.session import local_path, new_work_dir
-from starmart.sources.files import sink_csv
+from starmart.sources.files import read_parquet, sink_csv
 from starmart.sources.tables import read_raw
 from tests.conftest import assert_same_bag, rows_of
 from tests.rows import arrivals, country_codes, day, demographics, temperatures
@@ -261,3 +262,39 @@ def test_trimmed_arrivals_lose_their_sparse_columns(spark, sf_tiny):
     kept = {r["cols"] for r in report.collect() if r["kept"]}
     assert set(trimmed.columns) == kept and "occup" not in kept
     assert_same_bag(rows_of(preparation.drop_sparse_columns(spark, sf_tiny)), rows_of(report))
+
+
+def fact_rows(spark, ids, month=4):
+    """Facts of one state and month with the given record ids, all else NULL."""
+    schema = WAREHOUSE_SCHEMAS["fact_immigration"]
+    given = {"cicid": F.col("id").cast("double"), "i94yr": F.lit(2016), "i94mon": F.lit(month), "state_code": F.lit("NY")}
+    return spark.range(*ids).select(
+        *[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
+def test_facts_are_written_by_month_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(wh, "FACT_OPEN_FILES", 3)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    root = new_work_dir(spark, "test_facts")
+    empty = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    # More months than a task keeps files open for.
+    months = F.when(F.col("cicid") == 0, None).otherwise(1 + F.col("cicid").cast("int") % 6)
+    facts = fact_rows(spark, (0, 600, 1, 2)).withColumn("i94mon", months)
+    wh.write_tables({**empty, "fact_immigration": facts}, root)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    written = read_parquet(spark, f"{root}/fact_immigration", WAREHOUSE_SCHEMAS["fact_immigration"])
+    assert_same_bag(rows_of(written), rows_of(facts))
+    # Both tasks wrote their own part of the month; gathered by a shuffle, so few rows would be one file.
+    assert written.where("i94mon = 2").select(F.input_file_name()).distinct().count() == 2
+
+
+def test_csv_export_is_compressed_text_with_header(spark):
+    root = new_work_dir(spark, "test_export")
+    countries = spark.createDataFrame([(1.0, 'A, "B"\nÅ', None), (2.0, None, 3.5)], WAREHOUSE_SCHEMAS["dim_countries"])
+    wh.export_csv({"dim_countries": countries.coalesce(1)}, root)
+    files = glob.glob(f"{local_path(root)}/dim_countries/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    with gzip.open(files[0], "rt", encoding="utf-8") as text:
+        assert text.readline() == "country_code,country_name,average_temperature\n"
+    assert_same_bag(rows_of(wh.reload_csv(spark, root, ["dim_countries"])["dim_countries"]), rows_of(countries))
