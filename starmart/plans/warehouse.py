@@ -284,12 +284,18 @@ def star_query(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFram
 
     Each fact row repeats once per demographics row of its state (city and
     race rows), or appears once when none matches; the other dimensions are
-    unique on their keys.
+    unique on their keys. As one fact may become a hundred rows, the facts are
+    first dealt out evenly over many tasks, however few files hold them.
     """
+    tasks = STAR_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tables = {**tables, "fact_immigration": tables["fact_immigration"].repartition(tasks)}
     register_views({WAREHOUSE_VIEWS[name]: df for name, df in tables.items()})
     return spark.sql(STAR_QUERY_SQL)
 
 
+STAR_TASKS_PER_CORE = 16
+
+# Demographics come last, so that the other dimensions are looked up once per fact and not once per repeated row.
 STAR_QUERY_SQL = """
 SELECT
     f.cicid AS unique_record_id,
@@ -303,8 +309,8 @@ SELECT
 FROM immigration_fact f
 LEFT JOIN visa_type_dim v ON f.visa_type_key = v.visa_type_key
 LEFT JOIN calendar_dim c ON f.arrdate = c.arrdate
-LEFT JOIN usa_demographics_dim d ON f.state_code = d.state_code
 LEFT JOIN country_dim k ON f.country_residence_code = k.country_code
+LEFT JOIN usa_demographics_dim d ON f.state_code = d.state_code
 """
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import gzip
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -298,3 +299,18 @@ def test_csv_export_is_compressed_text_with_header(spark):
     with gzip.open(files[0], "rt", encoding="utf-8") as text:
         assert text.readline() == "country_code,country_name,average_temperature\n"
     assert_same_bag(rows_of(wh.reload_csv(spark, root, ["dim_countries"])["dim_countries"]), rows_of(countries))
+
+
+def test_star_query_spreads_facts_of_one_file_over_many_tasks(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+    demo = WAREHOUSE_SCHEMAS["dim_demographics"]
+    states = {"state_code": F.lit("NY")}
+    tables["dim_demographics"] = spark.range(3).select(
+        *[states.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in demo.fields]
+    )
+    tables["fact_immigration"] = fact_rows(spark, (0, 1000, 1, 1))
+    out = wh.star_query(spark, tables).select("unique_record_id", F.spark_partition_id().alias("task")).collect()
+    assert Counter(r["unique_record_id"] for r in out) == {float(i): 3 for i in range(1000)}
+    rows = Counter(r["task"] for r in out)
+    assert len(rows) >= 8 * spark.sparkContext.defaultParallelism
+    assert max(rows.values()) <= 3 * 2 * 1000 / len(rows)
